@@ -76,6 +76,12 @@ class LoadStore:
         top = self._read("ledger_events", EVENT_SCHEMA).agg(F.max("seq")).first()[0]
         return (int(top or 0) // 1_000_000_000 + 1) * 1_000_000_000
 
+    def max_load_id(self) -> int:
+        """Largest load id in the ledger, from stored rows and events alone."""
+        ids = (self._read("ledger_base", LEDGER_SCHEMA).select("load_id")
+               .unionByName(self._read("ledger_events", EVENT_SCHEMA).select("load_id")))
+        return int(ids.agg(F.max("load_id")).first()[0] or 0)
+
     def ledger(self) -> DataFrame:
         """Current ledger: stored rows folded with every status event."""
         return lg.fold(self._read("ledger_base", LEDGER_SCHEMA), self._read("ledger_events", EVENT_SCHEMA))

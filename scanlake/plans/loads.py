@@ -46,7 +46,7 @@ def archive_table(dialect: Dialect) -> str:
     return f"archive_{dialect.name}"
 
 
-def plan_admissions(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
+def plan_admissions(deliveries: DataFrame, ledger: DataFrame, top: int | None = None) -> DataFrame:
     """Decision and load id of each delivery (in ``load_order``), admitting
     each against the ledger as the earlier deliveries of the run leave it.
 
@@ -54,7 +54,7 @@ def plan_admissions(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     later delivery reloads it; otherwise the ledger rows decide, and a
     completed reload leaves the row at C so the decision repeats.
     """
-    top = lg.max_load_id(ledger)
+    top = lg.max_load_id(ledger) if top is None else top
     w = Window.partitionBy("file_name").orderBy("load_order")
     judged = (deliveries.join(lg.entries_by_name(ledger), "file_name", "left")
               .withColumn("_nth", F.row_number().over(w)))
@@ -125,7 +125,7 @@ def incremental_load(store: LoadStore, files: DataFrame, findings: DataFrame, di
     run_date = run_clock(run_time)
     deliveries = load_order(files, dialect.name)
     counts = findings.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_rows"))
-    plan = (plan_admissions(deliveries, store.ledger()).join(counts, "delivery_id", "left")
+    plan = (plan_admissions(deliveries, store.ledger(), store.max_load_id()).join(counts, "delivery_id", "left")
             .withColumn("rows_loaded", F.when(F.col("loads"), F.coalesce("_rows", F.lit(0))).cast("bigint"))
             .drop("_rows"))
     plan = persist(plan, store.path("runs", attempt, "plan"))

@@ -21,8 +21,10 @@ from scanlake.sources.dialects import QID_COLUMNS, R7_COLUMNS
 # A first line starting with this text is a report banner, not the header.
 BANNER_PREFIX = "Scan Report"
 
-# One CSV field after the start or a comma: quoted with doubled quotes, or bare.
-FIELD = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One CSV field after its comma: quoted with doubled quotes, or bare. Records
+# are matched with a comma in front, so every match consumes its comma and
+# no match is empty (an empty match would let the matcher skip a comma).
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def has_banner(content: str | Column) -> Column:
@@ -39,7 +41,8 @@ def unquote(field: Column) -> Column:
 def split_fields(record: str | Column) -> Column:
     """Fields of one CSV record text, unquoted (empty text gives no fields)."""
     r = F.col(record) if isinstance(record, str) else record
-    return F.transform(F.regexp_extract_all(r, F.lit(FIELD), 1), unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(FIELD), 1)
+    return F.when(r != "", F.transform(fields, unquote)).otherwise(F.array().cast("array<string>"))
 
 
 def records(export_files: DataFrame) -> DataFrame:
