@@ -40,7 +40,7 @@ def pipeline(num_features: int = 1 << 14, max_iter: int = 50) -> Pipeline:
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.1),
     ])
 
 

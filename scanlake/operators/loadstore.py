@@ -41,6 +41,11 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more field (the original is untouched)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, dtype)])
+
+
 def new_attempt() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 

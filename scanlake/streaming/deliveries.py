@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanlake.functions.cells import host_key
-from scanlake.operators.loadstore import LoadStore, new_attempt
+from scanlake.operators.loadstore import LoadStore, new_attempt, with_field
 from scanlake.operators.ordering import number_rows
 from scanlake.sources.dialects import DIALECTS
 
@@ -82,7 +82,7 @@ def ingest_summary(store: LoadStore, deliveries: DataFrame, findings: dict) -> D
     """Per delivery: rows in its dialect's raw table and its arrival rank."""
     counts = None
     for name in DIALECTS:
-        raw = store.rows(f"raw_{name}", findings[name].schema.add("run_date", T.TimestampNTZType()))
+        raw = store.rows(f"raw_{name}", with_field(findings[name].schema, "run_date", T.TimestampNTZType()))
         c = raw.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("dialect", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     ordered = number_rows(deliveries.select("delivery_id", "dialect", "arrived_at"),
