@@ -168,3 +168,21 @@ def version_history(observations: DataFrame) -> DataFrame:
                          F.col("delivery_id").alias("valid_from_load"),
                          nxt.alias("valid_to_load"), "load_order").withColumn(
         "is_current", F.col("valid_to_load").isNull())
+
+
+def merge_history(stored: DataFrame | None, observations: DataFrame) -> DataFrame:
+    """Merge observations of later loads into a stored version history.
+
+    Each host's current version re-enters as its first observation, so a
+    repeated tuple continues that version and a changed one closes it.
+    Closed versions are kept as they are. ``stored`` carries load_order.
+    """
+    if stored is None:
+        return version_history(observations)
+    current = stored.where("is_current").select(
+        "ip", F.col("valid_from_load").alias("delivery_id"), "load_order",
+        F.struct("dns", "os", "trackingmethod").alias("t"))
+    later = observations.join(current.select("ip", F.col("load_order").alias("_since")), "ip", "left").where(
+        F.col("_since").isNull() | (F.col("load_order") > F.col("_since"))).drop("_since")
+    merged = version_history(current.unionByName(later.select("ip", "delivery_id", "load_order", "t")))
+    return stored.where(~F.col("is_current")).unionByName(merged)

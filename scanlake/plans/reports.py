@@ -146,10 +146,15 @@ def dedupe_findings_rows(spark: SparkSession, folder: str, store: str | None = N
 
 def validate_findings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Check raw findings; write valid rows onward and failures to quarantine."""
-    checked = fo.validate_qid(_qid(spark, folder), _files(spark, folder))
+    qid = _qid(spark, folder)
+    checked = fo.validate_qid(qid, _files(spark, folder))
     store = store or new_store(spark, "validate")
-    stored = persist(checked, f"{store}/checked", ["valid"])
-    return stored.select("delivery_id", "line_no", "reasons", "valid")
+    checked = persist(checked, f"{store}/checked")
+    (checked.where("valid").select(*qid.columns)
+     .write.mode("errorifexists").partitionBy("delivery_id").parquet(f"{store}/qid_findings_valid"))
+    (checked.where(~F.col("valid")).select(*qid.columns, "reasons")
+     .write.mode("errorifexists").parquet(f"{store}/quarantine"))
+    return checked.select("delivery_id", "line_no", "reasons", "valid")
 
 
 # --- exposure and risk ---------------------------------------------------
@@ -229,8 +234,9 @@ def cross_dialect_hosts(spark: SparkSession, folder: str) -> DataFrame:
 def asset_history_scd(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Versions of each host's name, OS and tracking method across loads."""
     loads = load_order(_files(spark, folder), "qid")
-    history = ex.version_history(ex.observed_versions(_qid(spark, folder), loads))
+    observations = ex.observed_versions(_qid(spark, folder), loads)
     store = store or new_store(spark, "history")
+    history = ex.merge_history(None, observations)
     return persist(history, f"{store}/asset_history").drop("load_order")
 
 
@@ -266,7 +272,10 @@ def inventory_rollup(spark: SparkSession, folder: str, store: str | None = None)
     lines = inv.tree_lines(_inventory(spark, folder))
     store = store or new_store(spark, "inventory")
     stored = persist(lines, f"{store}/tree_lines")
-    stored.orderBy("line_no").select("line").write.mode("errorifexists").text(f"{store}/inventory_tree.txt")
+    # The sort runs in parallel; coalescing after it concatenates the sorted
+    # ranges in order into the single writer of the one text file.
+    stored.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(
+        f"{store}/inventory_tree")
     return stored
 
 

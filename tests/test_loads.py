@@ -120,3 +120,26 @@ def test_archive_holds_each_load_once(spark):
     assert ls.rows("archive_qid", df.drop("load_id").schema).count() == 5
     ls.purge("archive_qid", ids.where("load_id = 1"))
     assert ls.rows("archive_qid", df.drop("load_id").schema).count() == 2
+
+
+def test_snapshot_load_matches_replay(spark, data_dir):
+    for data in ("sf0.01", "odd", "sf0.1"):
+        folder = f"{data_dir}/{data}"
+        files = spark.read.parquet(f"{folder}/scan_files.parquet").collect()
+        ledger = spark.read.parquet(f"{folder}/load_ledger.parquet").collect()
+        rows = {}
+        for r in spark.read.parquet(f"{folder}/qid_findings.parquet").select("delivery_id", "line_no").collect():
+            rows.setdefault(r.delivery_id, []).append(r.line_no)
+        decisions = replay(files, ledger)
+        current, previous = [], []
+        for f in sorted((f for f in files if f.dialect == "qid"), key=lambda f: (f.arrived_at, f.delivery_id)):
+            decision, loads = decisions[f.delivery_id]
+            if not loads:
+                continue
+            if decision == lg.RELOADING and f.scan_date is not None:
+                previous = [r for r in previous if r[3] is None or r[3] != f.scan_date]
+            previous += [("previous",) + r[1:] for r in current]
+            current = [("current", f.delivery_id, n, f.scan_date) for n in rows.get(f.delivery_id, [])]
+        want = sorted(current + previous, key=repr)
+        got = sorted((tuple(r) for r in ld.snapshot_load(spark, folder, RUN).collect()), key=repr)
+        assert got == want, data

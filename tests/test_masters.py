@@ -69,3 +69,14 @@ def test_promotion_leaves_current_load_new(spark):
     ledger = spark.createDataFrame([(1, D1), (2, D2)], "load_id bigint, scan_date timestamp_ntz")
     got = sorted(tuple(r) for r in ms.promote(master, ledger, 2).collect())
     assert got == [("a", 1, "Reported", D1), ("b", 2, "New", None), ("c", 3, "Reported", D1)]
+
+
+def test_history_merged_in_two_steps_equals_one(spark, sf001):
+    from scanlake.operators import exposure as ex
+    files = spark.read.parquet(f"{sf001}/scan_files.parquet")
+    loads = load_order(files, "qid")
+    obs = ex.observed_versions(spark.read.parquet(f"{sf001}/qid_findings.parquet"), loads)
+    whole = sorted(tuple(r) for r in ex.merge_history(None, obs).collect())
+    first = ex.merge_history(None, obs.where("load_order <= 1"))
+    both = ex.merge_history(first, obs.where("load_order > 1"))
+    assert sorted(tuple(r) for r in both.collect()) == whole
