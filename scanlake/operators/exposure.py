@@ -84,32 +84,33 @@ def remediation(findings: DataFrame) -> DataFrame:
 
 
 def latest_open_findings(findings: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per host, its latest delivery in load order and that delivery's open
-    findings distinct on (qid, port, protocol), with severity 0..5."""
+    """Per host: its latest delivery in load order and, from that delivery,
+    each (qid, port, protocol) with the highest severity of its open rows.
+
+    Rows are first reduced to one per (host, delivery, qid, port, protocol),
+    so the hot appliance address costs one row per distinct finding."""
     rows = (findings.select(host_key("ip").alias("ip"), "delivery_id",
                             F.trim("qid").alias("q"), F.trim("port").alias("p"), "protocol",
                             F.coalesce(severity_level("severity"), F.lit(0)).alias("s"),
                             (F.col("vulnstatus") != "Fixed").alias("is_open"))
             .where(F.col("ip").isNotNull()))
-    per_delivery = rows.groupBy("ip", "delivery_id", "q", "p", "protocol", "is_open").agg(F.max("s").alias("s"))
-    ordered = per_delivery.join(loads.select("delivery_id", "load_order"), "delivery_id")
-    host_last = ordered.groupBy("ip").agg(F.max("load_order").alias("load_order"))
-    return ordered.join(host_last, ["ip", "load_order"])
+    per = (rows.groupBy("ip", "delivery_id", "q", "p", "protocol")
+           .agg(F.max(F.when(F.col("is_open"), F.col("s"))).alias("s"),
+                F.bool_or(F.coalesce("is_open", F.lit(False))).alias("is_open"))
+           .join(loads.select("delivery_id", "load_order"), "delivery_id"))
+    last = per.groupBy("ip").agg(F.max("load_order").alias("load_order"),
+                                 F.max_by("delivery_id", "load_order").alias("latest_delivery_id"))
+    return per.join(last, ["ip", "load_order"])
 
 
 def risk_scores(latest: DataFrame) -> DataFrame:
-    """Score = sum of 2^(s-1) over open findings with severity s >= 1."""
-    open_rows = latest.where("is_open").groupBy("ip", "q", "p", "protocol").agg(F.max("s").alias("s"))
-    hosts = latest.groupBy("ip").agg(F.first("delivery_id").alias("latest_delivery_id"))
-    scored = open_rows.groupBy("ip").agg(
-        F.count(F.lit(1)).alias("open_findings"),
-        F.sum(F.when(F.col("s") >= 1, F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("s") - 1).cast("int"))).otherwise(0)).alias("score"),
-        F.max(F.when(F.col("s") >= 1, F.col("s"))).alias("max_severity"))
-    return (hosts.join(scored, "ip", "left")
-            .select("ip", "latest_delivery_id",
-                    F.coalesce("open_findings", F.lit(0)).cast("bigint").alias("open_findings"),
-                    F.coalesce("score", F.lit(0)).cast("bigint").alias("score"),
-                    F.col("max_severity").cast("int").alias("max_severity")))
+    """Score = sum of 2^(s-1) over open findings with severity s >= 1; hosts
+    whose latest delivery has no open finding score 0."""
+    weight = F.when(F.col("s") >= 1, F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("s") - 1).cast("int")))
+    return latest.groupBy("ip", "latest_delivery_id").agg(
+        F.count_if("is_open").cast("bigint").alias("open_findings"),
+        F.coalesce(F.sum(F.when(F.col("is_open"), weight)), F.lit(0)).cast("bigint").alias("score"),
+        F.max(F.when(F.col("is_open") & (F.col("s") >= 1), F.col("s"))).cast("int").alias("max_severity"))
 
 
 def top_hosts(scores: DataFrame, k: int) -> DataFrame:
