@@ -15,6 +15,7 @@ from scanlake.operators import lookups as lk
 from scanlake.operators.ordering import load_order, scan_order
 from scanlake.operators.storage import new_store, persist
 from scanlake.sources import tables as t
+from scanlake.sources.dialects import QID
 
 
 def _qid(spark, folder):
@@ -289,3 +290,60 @@ def exposure_by_environment(spark: SparkSession, folder: str) -> DataFrame:
     return inv.exposure_by_env(_inventory(spark, folder), _qid(spark, folder).select(
         "delivery_id", "line_no", "dns", "ip", "vulnstatus", "severity"))
 
+
+
+# --- added reports ---------------------------------------------------------
+
+def vulnerability_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vulnerability id, its open exposure in the latest known state of
+    every finding: hosts affected, open finding keys, highest severity."""
+    scans = scan_order(_files(spark, folder))
+    state = ex.exposure_report(ex.merge_exposure(None, ex.exposure_candidates(
+        _qid(spark, folder).select("delivery_id", "line_no", "ip", "qid", "port", "protocol",
+                                   "vulnstatus", "severity"), scans)))
+    return (state.where("open").groupBy("qid")
+            .agg(F.countDistinct("ip").alias("open_hosts"), F.count(F.lit(1)).alias("open_findings"),
+                 F.max("severity").alias("max_severity")))
+
+
+def master_growth_per_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per QID delivery in load order: hosts and vulnerabilities it added to
+    the masters, and the master rows those keys produced."""
+    from scanlake.plans.loads import masters
+    assets, vulns = masters(spark, folder, QID)
+    a = assets.groupBy("load_id").agg(F.countDistinct("ip").alias("new_hosts"),
+                                      F.count(F.lit(1)).alias("new_asset_rows"))
+    v = vulns.groupBy("load_id").agg(F.countDistinct("qid").alias("new_vulnerabilities"),
+                                     F.count(F.lit(1)).alias("new_vulnerability_rows"))
+    loads = load_order(_files(spark, folder), "qid").select(F.col("delivery_id").alias("load_id"), "load_order")
+    counts = ["new_hosts", "new_asset_rows", "new_vulnerabilities", "new_vulnerability_rows"]
+    return (loads.join(a, "load_id", "left").join(v, "load_id", "left").fillna(0, counts)
+            .select(F.col("load_id").alias("delivery_id"), "load_order", *counts))
+
+
+def host_directory_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Host-store entries whose name disagrees with the latest scan.
+
+    The scanned name of an address is the DNS on its first line in its
+    latest delivery (arrival order). Kinds: 'missing_in_store' (the store
+    has no name, the scan has one), 'missing_in_scan' (the reverse) and
+    'changed' (names differ ignoring case)."""
+    order = load_order(_files(spark, folder)).select("delivery_id", "load_order")
+    rows = (_qid(spark, folder).select(host_key("ip").alias("ip"), "delivery_id", "line_no", "dns")
+            .where(F.col("ip").isNotNull()).join(order, "delivery_id"))
+    per = rows.groupBy("ip", "delivery_id", "load_order").agg(F.min_by("dns", "line_no").alias("dns"))
+    latest = per.groupBy("ip").agg(F.max_by(F.struct("delivery_id", "dns"), "load_order").alias("l"))
+    store = t.read_table(spark, folder, t.HOST_DIRECTORY).select("ip", "hostname")
+    stored = F.when(~lk_missing_name(F.col("hostname")), F.col("hostname"))
+    scanned = F.when(F.trim(F.col("l.dns")) != "", F.col("l.dns"))
+    joined = store.join(latest, "ip").select("ip", stored.alias("stored_name"), scanned.alias("scanned_name"),
+                                              F.col("l.delivery_id").alias("latest_delivery_id"))
+    kind = (F.when(F.col("stored_name").isNull() & F.col("scanned_name").isNotNull(), "missing_in_store")
+            .when(F.col("stored_name").isNotNull() & F.col("scanned_name").isNull(), "missing_in_scan")
+            .when(F.lower("stored_name") != F.lower("scanned_name"), "changed"))
+    return joined.withColumn("kind", kind).where(F.col("kind").isNotNull())
+
+
+def lk_missing_name(c):
+    """A store name is missing when null, blank or the text 'nan' (any case)."""
+    return c.isNull() | (F.trim(c) == "") | (F.lower(c) == "nan")
