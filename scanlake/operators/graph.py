@@ -2,7 +2,8 @@
 
 Addresses and host names form a bipartite graph; every finding row links
 its address to its name. Each round sends the smallest address label from
-addresses to names and back. Rounds are joins and aggregations over distinct
+addresses to names and back, then lets each address adopt the label of its
+label (pointer jumping), so long chains converge in logarithmic rounds. Rounds are joins and aggregations over distinct
 edges, checkpointed in the shared folder, and stop when no label changes.
 """
 
@@ -26,7 +27,11 @@ def components(addresses: DataFrame, edges: DataFrame, max_rounds: int = 100) ->
         back = edges.join(names, "name").groupBy("ip").agg(F.min("label").alias("nl"))
         updated = (labels.join(back, "ip", "left")
                    .select("ip", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        updated = reliable_checkpoint(updated)
+        # Pointer jumping: a label is an address, so take that address's
+        # label too; chains shrink by half each round.
+        jumped = (updated.join(updated.select(F.col("ip").alias("label"), F.col("label").alias("hop")), "label", "left")
+                  .select("ip", F.least("label", F.coalesce("hop", "label")).alias("label")))
+        updated = reliable_checkpoint(jumped)
         changed = updated.join(labels.withColumnRenamed("label", "old"), "ip").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = updated

@@ -52,7 +52,8 @@ def plan_admissions(deliveries: DataFrame, ledger: DataFrame, top: int | None =
 
     A name without ledger rows is INSERTED on its first delivery and every
     later delivery reloads it; otherwise the ledger rows decide, and a
-    completed reload leaves the row at C so the decision repeats.
+    completed reload leaves the row at C so the decision repeats. Windows
+    here span the deliveries of one file name only.
     """
     top = lg.max_load_id(ledger) if top is None else top
     w = Window.partitionBy("file_name").orderBy("load_order")
@@ -62,9 +63,10 @@ def plan_admissions(deliveries: DataFrame, ledger: DataFrame, top: int | None =
     judged = judged.withColumn(
         "decision", F.when(fresh & (F.col("_nth") == 1), F.lit(lg.INSERTED))
         .when(fresh, F.lit(lg.RELOADING)).otherwise(lg.decision(F.col("entries"), F.col("entry_status"))))
-    new_ids = number_rows(judged.where(F.col("decision") == lg.INSERTED).select("file_name", "load_order"),
-                          ["load_order"], "_k").select("file_name", (F.lit(top) + F.col("_k")).alias("_new_id"))
-    return (judged.join(new_ids, "file_name", "left")
+    # A new name's id is the largest id plus the load order of its first
+    # delivery: unique, above every existing id, and free of another sort.
+    first_order = F.min(F.when(F.col("_nth") == 1, F.col("load_order"))).over(Window.partitionBy("file_name"))
+    return (judged.withColumn("_new_id", F.lit(top) + first_order)
             .withColumn("load_id", F.when(fresh, F.col("_new_id"))
                         .when(F.col("decision") == lg.RELOADING, F.col("entry_load_id")).cast("bigint"))
             .withColumn("loads", lg.loads(F.col("decision")))

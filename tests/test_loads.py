@@ -143,3 +143,22 @@ def test_snapshot_load_matches_replay(spark, data_dir):
         want = sorted(current + previous, key=repr)
         got = sorted((tuple(r) for r in ld.snapshot_load(spark, folder, RUN).collect()), key=repr)
         assert got == want, data
+
+
+def test_reload_with_fewer_rows_then_none(spark):
+    cols = "delivery_id bigint, line_no bigint, ip string"
+    files = spark.createDataFrame([(1, "f.csv", None), (2, "f.csv", None), (3, "f.csv", None)],
+                                  "delivery_id bigint, file_name string, scan_date timestamp_ntz")
+    findings = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "a")], cols).withColumn(
+        "run_date", F.lit(None).cast("timestamp_ntz"))
+    ledger = spark.createDataFrame([(7, "f.csv", RUN, None, "C", "FL", 10, None, None, None)],
+                                   "load_id bigint, file_name string, run_date timestamp_ntz, scan_date timestamp_ntz, "
+                                   "status string, load_status string, time_taken bigint, prev_run_date timestamp_ntz, "
+                                   "prev_time_taken bigint, prev_status string")
+    ls = LoadStore(spark, new_store(spark, "test-fewer"))
+    ls.seed_ledger(ledger)
+    for delivery, expected in ((1, 3), (2, 1), (3, 0)):
+        row = ld.reload_delivery(ls, files, findings, delivery, QID, RUN).first()
+        assert row.load_id == 7 and row.prev_status == "C"
+        assert ls.rows("raw_qid", findings.schema).count() == expected
+        assert ls.rows("archive_qid", findings.schema).count() == expected
