@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.cells import digits_bigint, host_key, severity_level
 from scanlake.functions.dates import parse_qid_date, seconds_between
 from scanlake.operators.findings import drop_copies
+from scanlake.operators.joins import dimension_join
 
 FINDING_KEY = ("ip", "qid", "port", "protocol")
 
@@ -28,9 +29,11 @@ def exposure_candidates(findings: DataFrame, scans: DataFrame) -> DataFrame:
     """Per finding key and delivery, the state on its largest line, ordered by
     the delivery's scan order. Pre-aggregated, so copies and hot hosts are
     combined map-side."""
-    keyed = finding_key(findings).join(scans, "delivery_id")
+    per = (finding_key(findings).groupBy(*FINDING_KEY, "delivery_id")
+           .agg(F.max_by(F.struct("vulnstatus", "severity"), "line_no").alias("_v"), F.max("line_no").alias("line_no")))
+    keyed = dimension_join(per, scans.select("delivery_id", "scan_order"), "delivery_id")
     rank = F.struct("scan_order", "line_no")
-    state = F.struct("vulnstatus", "severity", "delivery_id")
+    state = F.struct(F.col("_v.vulnstatus").alias("vulnstatus"), F.col("_v.severity").alias("severity"), "delivery_id")
     return keyed.groupBy(*FINDING_KEY).agg(F.max_by(state, rank).alias("_s"), F.max(rank).alias("_r"))
 
 
@@ -53,10 +56,10 @@ def exposure_report(merged: DataFrame) -> DataFrame:
 
 def reopened(findings: DataFrame, loads: DataFrame) -> DataFrame:
     """Keys reported Fixed in one delivery and open in a later one (load order)."""
-    keyed = finding_key(findings).join(loads.select("delivery_id", "load_order"), "delivery_id")
-    per = keyed.groupBy(*FINDING_KEY, "delivery_id", "load_order").agg(
+    flags = finding_key(findings).groupBy(*FINDING_KEY, "delivery_id").agg(
         F.bool_or(F.col("vulnstatus") == "Fixed").alias("fixed"),
         F.bool_or(F.col("vulnstatus") != "Fixed").alias("not_fixed"))
+    per = dimension_join(flags, loads.select("delivery_id", "load_order"), "delivery_id")
     w = Window.partitionBy(*FINDING_KEY)
     first_fixed = F.min(F.when(F.col("fixed"), F.col("load_order"))).over(w)
     tagged = per.withColumn("_ff", first_fixed)
@@ -97,10 +100,10 @@ def latest_open_findings(findings: DataFrame, loads: DataFrame) -> DataFrame:
     per = (rows.groupBy("ip", "delivery_id", "q", "p", "protocol")
            .agg(F.max(F.when(F.col("is_open"), F.col("s"))).alias("s"),
                 F.bool_or(F.coalesce("is_open", F.lit(False))).alias("is_open"))
-           .join(loads.select("delivery_id", "load_order"), "delivery_id"))
+           .transform(lambda d: dimension_join(d, loads.select("delivery_id", "load_order"), "delivery_id")))
     last = per.groupBy("ip").agg(F.max("load_order").alias("load_order"),
                                  F.max_by("delivery_id", "load_order").alias("latest_delivery_id"))
-    return per.join(last, ["ip", "load_order"])
+    return dimension_join(per, last, ["ip", "load_order"])
 
 
 def risk_scores(latest: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ def observed_versions(findings: DataFrame, loads: DataFrame) -> DataFrame:
            .where(F.col("ip").isNotNull())
            .groupBy("ip", "delivery_id")
            .agg(F.min_by(F.struct("dns", "os", "trackingmethod"), "line_no").alias("t")))
-    return obs.join(loads.select("delivery_id", "load_order"), "delivery_id")
+    return dimension_join(obs, loads.select("delivery_id", "load_order"), "delivery_id")
 
 
 def version_history(observations: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from scanlake.functions.cells import (digits_bigint, digits_int, host_key, is_ip
                                       is_missing, present, trimmed_present)
 from scanlake.functions.dates import parse_qid_date, parse_r7_date
 from scanlake.functions.text import nan_text
+from scanlake.operators.joins import dimension_join
 from scanlake.sources.dialects import QID_DATE_COLUMNS
 
 ROW_ID = ("delivery_id", "line_no")
@@ -116,7 +117,7 @@ def validate_qid(findings: DataFrame, scan_files: DataFrame) -> DataFrame:
     ]
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in zip(failed, CHECKS)]),
                        lambda x: x.isNotNull())
-    return (findings.join(known, "delivery_id", "left")
+    return (dimension_join(findings, known, "delivery_id", "left")
             .withColumn("reasons", reasons)
             .withColumn("valid", F.size("reasons") == 0)
             .drop("_known"))
@@ -149,7 +150,7 @@ def dates_as_text(findings: DataFrame, column: str = "lastdetected", out: str =
     text = (F.when(F.col("_p").isNull(), F.lit("NaT"))
             .when(F.coalesce(F.col("_day_only"), F.lit(False)), F.date_format("_p", "yyyy-MM-dd"))
             .otherwise(F.date_format("_p", "yyyy-MM-dd HH:mm:ss")))
-    return parsed.join(flags, "delivery_id", "left").withColumn(out, text).drop("_p", "_day_only")
+    return dimension_join(parsed, flags, "delivery_id", "left").withColumn(out, text).drop("_p", "_day_only")
 
 
 def attribute_counts(findings: DataFrame, columns: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanlake.operators import ledger as lg
+from scanlake.operators.joins import dimension_join
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -123,7 +124,7 @@ class LoadStore:
         full = T.StructType(list(schema.fields) + [T.StructField("load_id", T.LongType()),
                                                    T.StructField("attempt", T.StringType())])
         stored = self._read(table, full)
-        return stored.join(self.current_attempts(table), ["load_id", "attempt"], "left_semi").drop("attempt")
+        return dimension_join(stored, self.current_attempts(table), ["load_id", "attempt"], "left_semi").drop("attempt")
 
     def attempt_rows(self, table: str, schema: T.StructType, attempt: str) -> DataFrame:
         """Rows written by one attempt (partition-pruned), with load_id."""

@@ -11,6 +11,7 @@ from scanlake.functions.dates import parse_qid_date, seconds_between
 from scanlake.functions.text import nan_text
 from scanlake.operators import approx, classifier, graph
 from scanlake.operators import lookups as lk
+from scanlake.operators.joins import dimension_join
 from scanlake.operators.ordering import load_order
 from scanlake.operators.storage import new_store, persist
 from scanlake.sources import tables as t
@@ -40,7 +41,7 @@ def approx_distinct_hosts_per_month(spark: SparkSession, folder: str) -> DataFra
     months = _files(spark, folder).where(F.col("scan_date").isNotNull()).select(
         "delivery_id", F.date_format("scan_date", "yyyy-MM").alias("month"))
     rows = (_qid(spark, folder).select("delivery_id", host_key("ip").alias("ip"))
-            .where(F.col("ip").isNotNull()).join(months, "delivery_id"))
+            .where(F.col("ip").isNotNull()).transform(lambda d: dimension_join(d, months, "delivery_id")))
     return approx.distinct_per_group(rows, "month", "ip", "hosts_estimate")
 
 
@@ -55,7 +56,7 @@ def approx_finding_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     files = _files(spark, folder).where(F.col("scan_date").isNotNull()).select("delivery_id", "scan_date")
     rows = (_qid(spark, folder).select("delivery_id", parse_qid_date("firstdetected").alias("first"),
                                        severity_level("severity").alias("severity"))
-            .where(F.col("first").isNotNull()).join(files, "delivery_id"))
+            .where(F.col("first").isNotNull()).transform(lambda d: dimension_join(d, files, "delivery_id")))
     aged = rows.withColumn("age", seconds_between(F.col("scan_date"), F.col("first")) / 86400)
     return approx.quantiles(aged, "severity", "age")
 
@@ -100,7 +101,7 @@ def upsert_lookup(spark: SparkSession, folder: str, store: str | None = None) ->
     a missing name is stored as 'nan'. Writes the store as a new version."""
     order = load_order(_files(spark, folder), "qid").select("delivery_id", "load_order")
     rows = (_qid(spark, folder).select("delivery_id", "line_no", trimmed_present("ip").alias("ip"), "dns")
-            .join(order, "delivery_id", "left")
+            .transform(lambda d: dimension_join(d, order, "delivery_id", "left"))
             .withColumn("load_order", F.coalesce("load_order", F.lit(1 << 62))))
     items = lk.first_value(rows, F.col("ip"), "dns", [], F.struct("load_order", "line_no"), "ip", "dns")
     items = items.select("ip", nan_text("dns").alias("hostname"))

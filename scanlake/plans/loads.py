@@ -21,6 +21,7 @@ from scanlake.functions.text import seconds_to_hhmmss_number
 from scanlake.operators import ledger as lg
 from scanlake.operators import masters as ms
 from scanlake.operators.findings import run_clock
+from scanlake.operators.joins import dimension_join
 from scanlake.operators.loadstore import LoadStore, new_attempt
 from scanlake.operators.ordering import last_delivery, load_order, number_rows, prefix_sum
 from scanlake.operators.storage import new_store, persist
@@ -137,7 +138,7 @@ def incremental_load(store: LoadStore, files: DataFrame, findings: DataFrame, di
     loaded = plan.where("loads").select("delivery_id", "load_order", "load_id", "scan_date")
     winners = (loaded.groupBy("load_id").agg(F.max_by("delivery_id", "load_order").alias("delivery_id")))
     load_ids = winners.select("load_id")
-    rows = findings.join(winners, "delivery_id").withColumn("run_date", run_date)
+    rows = dimension_join(findings, winners, "delivery_id").withColumn("run_date", run_date)
     store.write_loads(raw_table(dialect), rows, load_ids, attempt)
     store.add_events(_stage_events(plan, "raw", run_date, base=base))
 
@@ -243,7 +244,8 @@ def append_findings(spark: SparkSession, folder: str, run_time: dt.datetime | No
     attempt = new_attempt()
     files = _files(spark, folder)
     qids = files.where(F.col("dialect") == "qid").select(F.col("delivery_id").alias("load_id"))
-    rows = (_findings(spark, folder, QID).join(files.where(F.col("dialect") == "qid").select("delivery_id"), "delivery_id")
+    rows = (dimension_join(_findings(spark, folder, QID), files.where(F.col("dialect") == "qid").select("delivery_id"),
+                           "delivery_id")
             .withColumns({"load_id": F.col("delivery_id"), "run_date": run_clock(run_time or dt.datetime.now())}))
     ls.write_loads(raw_table(QID), rows, qids, attempt)
     stored = ls.attempt_rows(raw_table(QID), rows.drop("load_id").schema, attempt)
@@ -258,7 +260,8 @@ def archive_load(spark: SparkSession, folder: str, store: str | None = None) ->
     ls = LoadStore(spark, store or new_store(spark, "archive"))
     files = _files(spark, folder)
     qid_files = files.where(F.col("dialect") == "qid").select("delivery_id")
-    rows = _findings(spark, folder, QID).join(qid_files, "delivery_id").withColumn("load_id", F.col("delivery_id"))
+    rows = dimension_join(_findings(spark, folder, QID), qid_files, "delivery_id").withColumn(
+        "load_id", F.col("delivery_id"))
     ids = qid_files.select(F.col("delivery_id").alias("load_id"))
     ls.write_loads(archive_table(QID), rows, ids, new_attempt())
     archived = ls.rows(archive_table(QID), _findings(spark, folder, QID).schema)
@@ -271,7 +274,8 @@ def archive_load(spark: SparkSession, folder: str, store: str | None = None) ->
 def _raw_all_loads(spark, folder, ls: LoadStore) -> None:
     files = _files(spark, folder)
     qid_files = files.where(F.col("dialect") == "qid").select("delivery_id")
-    rows = _findings(spark, folder, QID).join(qid_files, "delivery_id").withColumn("load_id", F.col("delivery_id"))
+    rows = dimension_join(_findings(spark, folder, QID), qid_files, "delivery_id").withColumn(
+        "load_id", F.col("delivery_id"))
     ids = qid_files.select(F.col("delivery_id").alias("load_id"))
     attempt = new_attempt()
     ls.write_loads(raw_table(QID), rows, ids, attempt)
@@ -296,7 +300,7 @@ def purge_load(spark: SparkSession, folder: str, load_id: int | None = None,
 
 def _stamped_with_scan_date(spark, folder) -> DataFrame:
     files = _files(spark, folder).where(F.col("dialect") == "qid").select("delivery_id", F.col("scan_date").alias("run_date"))
-    return _findings(spark, folder, QID).join(files, "delivery_id")
+    return dimension_join(_findings(spark, folder, QID), files, "delivery_id")
 
 
 def purge_run_date(spark: SparkSession, folder: str, run_date: dt.datetime | None = None,
@@ -316,7 +320,7 @@ def purge_run_date(spark: SparkSession, folder: str, run_date: dt.datetime | Non
 def rotate_snapshot(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Final current and previous snapshots after rotating every QID delivery."""
     ordered = last_delivery(load_order(_files(spark, folder), "qid")).select("delivery_id", "is_last")
-    rows = _stamped_with_scan_date(spark, folder).join(ordered, "delivery_id")
+    rows = dimension_join(_stamped_with_scan_date(spark, folder), ordered, "delivery_id")
     store = store or new_store(spark, "rotate")
     cur = persist(rows.where("is_last").drop("is_last"), f"{store}/current").withColumn("snapshot", F.lit("current"))
     prev = persist(rows.where(~F.col("is_last")).drop("is_last"), f"{store}/previous").withColumn(
@@ -347,9 +351,9 @@ def snapshot_load(spark: SparkSession, folder: str, run_time: dt.datetime | None
     fate = (loaded.join(reload_by_date, "scan_date", "left")
             .withColumn("snapshot", F.when(F.col("step") == last_step, "current")
                         .when(F.col("_purge_step") >= F.col("step") + 2, None).otherwise("previous")))
-    rows = (_findings(spark, folder, QID)
-            .join(fate.where(F.col("snapshot").isNotNull()).select("delivery_id", "snapshot", F.col("scan_date").alias("run_date")),
-                  "delivery_id"))
+    rows = dimension_join(_findings(spark, folder, QID),
+                          fate.where(F.col("snapshot").isNotNull()).select(
+                              "delivery_id", "snapshot", F.col("scan_date").alias("run_date")), "delivery_id")
     cur = persist(rows.where(F.col("snapshot") == "current"), ls.path("current"))
     prev = persist(rows.where(F.col("snapshot") == "previous"), ls.path("previous"))
     run_date = run_clock(run_time)
@@ -393,7 +397,7 @@ def reload_loads(store: LoadStore, targets: DataFrame, findings: DataFrame, dial
 
     ids = targets.select("load_id")
     store.add_events(events(0))
-    rows = (findings.join(targets.select("delivery_id", "load_id"), "delivery_id")
+    rows = (dimension_join(findings, targets.select("delivery_id", "load_id"), "delivery_id")
             .withColumn("run_date", run_date))
     store.write_loads(raw_table(dialect), rows, ids, attempt)
     store.add_events(events(1))

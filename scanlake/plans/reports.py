@@ -12,6 +12,7 @@ from scanlake.operators import exposure as ex
 from scanlake.operators import findings as fo
 from scanlake.operators import inventory as inv
 from scanlake.operators import lookups as lk
+from scanlake.operators.joins import dimension_join
 from scanlake.operators.ordering import load_order, scan_order
 from scanlake.operators.storage import new_store, persist
 from scanlake.sources import tables as t
@@ -330,7 +331,7 @@ def host_directory_drift(spark: SparkSession, folder: str) -> DataFrame:
     'changed' (names differ ignoring case)."""
     order = load_order(_files(spark, folder)).select("delivery_id", "load_order")
     rows = (_qid(spark, folder).select(host_key("ip").alias("ip"), "delivery_id", "line_no", "dns")
-            .where(F.col("ip").isNotNull()).join(order, "delivery_id"))
+            .where(F.col("ip").isNotNull()).transform(lambda d: dimension_join(d, order, "delivery_id")))
     per = rows.groupBy("ip", "delivery_id", "load_order").agg(F.min_by("dns", "line_no").alias("dns"))
     latest = per.groupBy("ip").agg(F.max_by(F.struct("delivery_id", "dns"), "load_order").alias("l"))
     store = t.read_table(spark, folder, t.HOST_DIRECTORY).select("ip", "hostname")

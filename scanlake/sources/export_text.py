@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.cells import CSV_NULL_TOKENS
+from scanlake.operators.joins import dimension_join
 from scanlake.operators.ordering import prefix_sum, rank_by_integer
 from scanlake.sources.dialects import QID_COLUMNS, R7_COLUMNS
 
@@ -70,7 +71,7 @@ def records(export_files: DataFrame) -> DataFrame:
             .where(~(F.col("banner") & (F.col("first_pos") == 0)) & (F.col("text") != ""))
             .drop("parts"))
     ranked = rank_by_integer(recs, ["file_id"], "rec", "_n")
-    return (ranked.join(files.select("file_id", "file_name", "dialect"), "file_id")
+    return (dimension_join(ranked, files.select("file_id", "file_name", "dialect"), "file_id")
             .select("file_id", "file_name", "dialect", "banner",
                     (F.col("_n") - 1).cast("bigint").alias("record_no"), "text",
                     split_fields("text").alias("fields")))
@@ -85,7 +86,7 @@ def cells(recs: DataFrame) -> DataFrame:
     """One row per data record and header column: file_id, record_no, column,
     value (null when empty or a missing-value token; short records padded)."""
     data = recs.where(F.col("record_no") > 0).select("file_id", "record_no", "fields")
-    joined = data.join(headers(recs), "file_id")
+    joined = dimension_join(data, headers(recs), "file_id")
     pairs = F.transform("header", lambda h, i: F.struct(h.alias("column"), F.get(F.col("fields"), i).alias("value")))
     out = joined.select("file_id", "record_no", F.inline(pairs))
     return out.withColumn("value", F.when(~F.col("value").isin(*CSV_NULL_TOKENS), F.col("value")))
@@ -118,6 +119,7 @@ def typed_rows(recs: DataFrame, columns: tuple) -> DataFrame:
     names = (header_map(recs).where(F.col("canonical").isNotNull())
              .groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("canonical", F.col("position") - 1)))
                                      .alias("idx")))
-    data = recs.where(F.col("record_no") > 0).select("file_id", "record_no", "dialect", "fields").join(names, "file_id")
+    data = dimension_join(recs.where(F.col("record_no") > 0).select("file_id", "record_no", "dialect", "fields"),
+                          names, "file_id")
     return data.select("file_id", "record_no", "dialect",
                        *[F.get(F.col("fields"), F.try_element_at("idx", F.lit(c))).alias(c) for c in columns])

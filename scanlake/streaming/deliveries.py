@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from scanlake.functions.cells import host_key
 from scanlake.operators.loadstore import LoadStore, new_attempt, with_field
+from scanlake.operators.joins import dimension_join
 from scanlake.operators.ordering import number_rows
 from scanlake.sources.dialects import DIALECTS
 
@@ -56,7 +57,7 @@ def ingest_handler(store: LoadStore, findings: dict):
         attempt = f"batch{batch_id}-{new_attempt()}"
         for name, dialect in DIALECTS.items():
             mine = batch.where(F.col("dialect") == name).select("delivery_id", "arrived_at")
-            rows = (findings[name].join(mine, "delivery_id")
+            rows = (dimension_join(findings[name], mine, "delivery_id")
                     .withColumns({"load_id": F.col("delivery_id"), "run_date": F.col("arrived_at")})
                     .drop("arrived_at"))
             store.write_loads(f"raw_{name}", rows, mine.select(F.col("delivery_id").alias("load_id")), attempt)
@@ -113,7 +114,7 @@ def alerts_handler(spark: SparkSession, findings: DataFrame, alerts_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         mine = batch.where(F.col("dialect") == "qid").select("delivery_id", "arrived_at")
         per_delivery = (findings.select(host_key("ip").alias("ip"), "delivery_id", "line_no", "dns")
-                        .where(F.col("ip").isNotNull()).join(mine, "delivery_id")
+                        .where(F.col("ip").isNotNull()).transform(lambda d: dimension_join(d, mine, "delivery_id"))
                         .groupBy("ip", "delivery_id", "arrived_at").agg(F.min_by("dns", "line_no").alias("dns")))
         first = per_delivery.groupBy("ip").agg(F.min_by(F.struct("delivery_id", "arrived_at", "dns"),
                                                         F.struct("arrived_at", "delivery_id")).alias("a"))
