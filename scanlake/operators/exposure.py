@@ -103,7 +103,7 @@ def latest_open_findings(findings: DataFrame, loads: DataFrame) -> DataFrame:
            .transform(lambda d: dimension_join(d, loads.select("delivery_id", "load_order"), "delivery_id")))
     last = per.groupBy("ip").agg(F.max("load_order").alias("load_order"),
                                  F.max_by("delivery_id", "load_order").alias("latest_delivery_id"))
-    return dimension_join(per, last, ["ip", "load_order"])
+    return dimension_join(per, last, ["ip", "load_order"], materialize=True)
 
 
 def risk_scores(latest: DataFrame) -> DataFrame:

@@ -150,7 +150,8 @@ def dates_as_text(findings: DataFrame, column: str = "lastdetected", out: str =
     text = (F.when(F.col("_p").isNull(), F.lit("NaT"))
             .when(F.coalesce(F.col("_day_only"), F.lit(False)), F.date_format("_p", "yyyy-MM-dd"))
             .otherwise(F.date_format("_p", "yyyy-MM-dd HH:mm:ss")))
-    return dimension_join(parsed, flags, "delivery_id", "left").withColumn(out, text).drop("_p", "_day_only")
+    return (dimension_join(parsed, flags, "delivery_id", "left", materialize=True)
+            .withColumn(out, text).drop("_p", "_day_only"))
 
 
 def attribute_counts(findings: DataFrame, columns: list[str]) -> DataFrame:

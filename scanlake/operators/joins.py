@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.operators.storage import reliable_checkpoint
+
 # Largest row count of a side that is broadcast.
 BROADCAST_ROWS = 2_000_000
 # Salts per key when the small side is too large to broadcast.
@@ -19,12 +21,17 @@ SALTS = 32
 
 
 def dimension_join(facts: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "inner",
-                   max_rows: int = BROADCAST_ROWS, salts: int = SALTS) -> DataFrame:
+                   max_rows: int = BROADCAST_ROWS, salts: int = SALTS, materialize: bool = False) -> DataFrame:
     """``facts`` joined to ``dim`` (unique on ``on``), broadcasting ``dim``
-    only after its size is checked, else salting the join."""
+    only after its size is checked, else salting the join.
+
+    ``materialize`` checkpoints ``dim`` first; use it when ``dim`` is derived
+    from the facts, so counting it does not compute that lineage twice."""
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
+    if materialize:
+        dim = reliable_checkpoint(dim)
     if dim.count() <= max_rows:
         return facts.join(F.broadcast(dim), keys, how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)).cast("int")

@@ -148,14 +148,11 @@ def dedupe_findings_rows(spark: SparkSession, folder: str, store: str | None = N
 
 def validate_findings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Check raw findings; write valid rows onward and failures to quarantine."""
-    qid = _qid(spark, folder)
-    checked = fo.validate_qid(qid, _files(spark, folder))
+    checked = fo.validate_qid(_qid(spark, folder), _files(spark, folder))
     store = store or new_store(spark, "validate")
-    checked = persist(checked, f"{store}/checked")
-    (checked.where("valid").select(*qid.columns)
-     .write.mode("errorifexists").partitionBy("delivery_id").parquet(f"{store}/qid_findings_valid"))
-    (checked.where(~F.col("valid")).select(*qid.columns, "reasons")
-     .write.mode("errorifexists").parquet(f"{store}/quarantine"))
+    # One pass: the table is split by ``valid``; valid=true holds the rows
+    # that go onward, valid=false is the quarantine with its reasons.
+    checked = persist(checked, f"{store}/checked", ["valid"])
     return checked.select("delivery_id", "line_no", "reasons", "valid")
 
 
