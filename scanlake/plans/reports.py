@@ -179,15 +179,21 @@ def top_vulnerable_hosts(spark: SparkSession, folder: str, k: int = 20) -> DataF
     return ex.top_hosts(host_risk_score(spark, folder), k)
 
 
-def current_exposure(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Latest state of every finding key, merged into the stored exposure table."""
+def current_exposure(spark: SparkSession, folder: str, store: str | None = None,
+                     previous: str | None = None) -> DataFrame:
+    """Latest state of every finding key, merged into the stored exposure table.
+
+    ``previous`` names an exposure table written by an earlier run (the
+    ``exposure`` table of its store); the scans of ``folder`` are merged into
+    it and the result is written as a new table."""
     scans = scan_order(_files(spark, folder))
     updates = ex.exposure_candidates(
         _qid(spark, folder).select("delivery_id", "line_no", "ip", "qid", "port", "protocol",
                                    "vulnstatus", "severity"), scans)
     store = store or new_store(spark, "exposure")
     path = f"{store}/exposure"
-    return ex.exposure_report(persist(ex.merge_exposure(None, updates), path))
+    stored = spark.read.parquet(previous) if previous else None
+    return ex.exposure_report(persist(ex.merge_exposure(stored, updates), path))
 
 
 def remediation_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,12 +236,17 @@ def cross_dialect_hosts(spark: SparkSession, folder: str) -> DataFrame:
                  F.min("arrived_at").alias("first_arrival")))
 
 
-def asset_history_scd(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Versions of each host's name, OS and tracking method across loads."""
+def asset_history_scd(spark: SparkSession, folder: str, store: str | None = None,
+                      previous: str | None = None) -> DataFrame:
+    """Versions of each host's name, OS and tracking method across loads.
+
+    ``previous`` names a history table written by an earlier run; loads
+    after its newest one are merged into it."""
     loads = load_order(_files(spark, folder), "qid")
     observations = ex.observed_versions(_qid(spark, folder), loads)
     store = store or new_store(spark, "history")
-    history = ex.merge_history(None, observations)
+    stored = spark.read.parquet(previous) if previous else None
+    history = ex.merge_history(stored, observations)
     return persist(history, f"{store}/asset_history").drop("load_order")
 
 

@@ -80,3 +80,15 @@ def test_history_merged_in_two_steps_equals_one(spark, sf001):
     first = ex.merge_history(None, obs.where("load_order <= 1"))
     both = ex.merge_history(first, obs.where("load_order > 1"))
     assert sorted(tuple(r) for r in both.collect()) == whole
+
+
+def test_exposure_merged_scan_by_scan_equals_all_at_once(spark, sf001):
+    from scanlake.operators import exposure as ex
+    from scanlake.operators.ordering import scan_order
+    scans = scan_order(spark.read.parquet(f"{sf001}/scan_files.parquet"))
+    findings = spark.read.parquet(f"{sf001}/qid_findings.parquet")
+    whole = sorted(tuple(r) for r in ex.exposure_report(ex.merge_exposure(None, ex.exposure_candidates(findings, scans))).collect())
+    stored = None
+    for d in [r.delivery_id for r in scans.orderBy(F.col("scan_order").desc()).collect()]:
+        stored = ex.merge_exposure(stored, ex.exposure_candidates(findings.where(F.col("delivery_id") == d), scans))
+    assert sorted(tuple(r) for r in ex.exposure_report(stored).collect()) == whole
