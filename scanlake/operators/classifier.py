@@ -34,7 +34,7 @@ def split(texts: DataFrame, test_percent: int = 20) -> DataFrame:
     return texts.withColumn("split", F.when(bucket < test_percent, "test").otherwise("train"))
 
 
-def pipeline(num_features: int = 1 << 14, max_iter: int = 50) -> Pipeline:
+def build_model(num_features: int = 1 << 14, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
@@ -48,7 +48,7 @@ def train_and_predict(texts: DataFrame) -> DataFrame:
     """Fit on the train split and predict every row: qid, category,
     predicted, split, correct."""
     parts = split(texts)
-    model = pipeline().fit(parts.where(F.col("split") == "train"))
+    model = build_model().fit(parts.where(F.col("split") == "train"))
     labels = model.stages[0].labels
     scored = model.transform(parts)
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)

@@ -213,12 +213,12 @@ def stale_assets(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
              .unionByName(t.read_table(spark, folder, t.R7_FINDINGS)
                           .select(host_key("assetipaddress").alias("ip"), "delivery_id"))
              .where(F.col("ip").isNotNull()).distinct())
-    reference = files.agg(F.max("scan_date")).first()[0]
+    newest = files.agg(F.max("scan_date")).first()[0]
     last = (hosts.join(files.where(F.col("scan_date").isNotNull()), "delivery_id")
             .groupBy("ip").agg(F.max("scan_date").alias("last_scan")))
-    if reference is None:
+    if newest is None:
         return last.select("ip", "last_scan", F.lit(None).cast("int").alias("days_since")).limit(0)
-    secs = F.timestamp_diff("SECOND", F.col("last_scan"), F.lit(reference).cast("timestamp_ntz"))
+    secs = F.timestamp_diff("SECOND", F.col("last_scan"), F.lit(newest).cast("timestamp_ntz"))
     return (last.where(secs > days * 86400)
             .select("ip", "last_scan", F.floor(secs / 86400).cast("int").alias("days_since")))
 

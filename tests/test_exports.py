@@ -10,6 +10,7 @@ from scanlake.plans import exports
 
 
 def test_chunk_edges(spark):
+    # Made-up line numbers of two deliveries for the test.
     rows = spark.createDataFrame([(1, n) for n in range(1, 5)] + [(2, n) for n in range(1, 6)],
                                  "delivery_id bigint, line_no bigint")
     got = sorted((r.delivery_id, r.piece, r.rows, r.first_line, r.last_line)
@@ -18,6 +19,7 @@ def test_chunk_edges(spark):
 
 
 def test_copies_are_adjacent_and_split_across_pieces(spark):
+    # Made-up line numbers with repeated lines for the test.
     lines = [1, 2, 2, 2, 2, 2, 3, 4, 4]
     rows = spark.createDataFrame([(1, n) for n in lines], "delivery_id bigint, line_no bigint")
     placed = sorted((r.position, r.piece, r.line_no) for r in chunks.positioned_rows(rows, ["delivery_id"], 4).collect())

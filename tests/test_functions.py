@@ -61,5 +61,6 @@ def test_pad_label_counts_code_points_and_never_truncates(spark):
 
 
 def test_csv_record_quotes_only_when_needed(spark):
+    # Made-up field values for the test.
     df = spark.createDataFrame([(["a", "b,c", 'say "hi"', "two\nlines", None, " sp "],)], "f array<string>")
     assert df.select(csv_record(F.col("f"))).first()[0] == 'a,"b,c","say ""hi""","two\nlines",, sp '

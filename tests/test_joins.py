@@ -10,7 +10,8 @@ from scanlake.operators.joins import dimension_join
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("max_rows", [0, 1000])
 def test_salted_and_broadcast_paths_match_plain_join(spark, how, max_rows):
-    # One hot key holds most of the fact rows; key 9 has no dimension row.
+    # Made-up rows for the test: one hot key holds most of the fact rows and
+    # key 9 has no dimension row.
     facts = spark.createDataFrame([(1, i) for i in range(500)] + [(2, 1), (3, 2), (9, 3), (1, 7)],
                                   "k bigint, v bigint")
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k bigint, name string")

@@ -16,6 +16,7 @@ T0 = dt.datetime(2026, 1, 1)
 
 
 def ledger_rows(spark, rows):
+    """Made-up ledger rows for the tests."""
     return spark.createDataFrame([(i, n, T0, T0, s, "XX", 100, None, None, None) for i, n, s in rows], LEDGER)
 
 
@@ -63,6 +64,7 @@ def test_register_numbers_new_names_by_first_delivery(spark):
 
 
 def test_late_deliveries_counts_overtaking_scans(spark):
+    # Made-up deliveries for the test; delivery 4 arrives before its scan date.
     files = spark.createDataFrame([
         (1, "late.csv", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 20)),
         (2, "x.csv", dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 6)),

@@ -110,6 +110,7 @@ def test_resume_is_idempotent(spark, data_dir):
 
 
 def test_archive_holds_each_load_once(spark):
+    # Made-up findings of two loads for the test.
     rows = [(1, i, f"10.0.0.{i}") for i in range(3)] + [(2, i, f"10.0.1.{i}") for i in range(2)]
     df = spark.createDataFrame(rows, "delivery_id bigint, line_no bigint, ip string").withColumn("load_id", F.col("delivery_id"))
     ls = LoadStore(spark, new_store(spark, "test-archive"))
@@ -146,6 +147,7 @@ def test_snapshot_load_matches_replay(spark, data_dir):
 
 
 def test_reload_with_fewer_rows_then_none(spark):
+    # Made-up deliveries of one file and a ledger row for the test.
     cols = "delivery_id bigint, line_no bigint, ip string"
     files = spark.createDataFrame([(1, "f.csv", None), (2, "f.csv", None), (3, "f.csv", None)],
                                   "delivery_id bigint, file_name string, scan_date timestamp_ntz")

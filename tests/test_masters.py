@@ -23,6 +23,7 @@ def assets(spark, files, rows):
 
 
 def test_hand_written_asset_cases(spark):
+    # Made-up deliveries and findings for the test (documentation addresses).
     files = spark.createDataFrame([(1, "/in", "a.csv", "qid", D1, D1), (2, "/in", "b.csv", "qid", D2, D2)], FILES)
     rows = spark.createDataFrame([
         (1, 1, "192.0.2.1", "a", "Linux", "IP"), (1, 2, "192.0.2.1", "b", "Linux", "IP"),
@@ -64,6 +65,7 @@ def test_backfill_equals_replay(spark, data_dir):
 
 
 def test_promotion_leaves_current_load_new(spark):
+    # Made-up master and ledger rows for the test.
     master = spark.createDataFrame([("a", 1, "New", None), ("b", 2, "New", None), ("c", 3, "Reported", D1)],
                                    "ip string, load_id bigint, status string, scan_date timestamp_ntz")
     ledger = spark.createDataFrame([(1, D1), (2, D2)], "load_id bigint, scan_date timestamp_ntz")

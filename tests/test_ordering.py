@@ -22,6 +22,7 @@ def test_prefix_sum_matches_running_sum(spark):
 
 
 def test_rank_by_integer_is_dense_per_group(spark):
+    # Made-up keys for the test.
     df = spark.createDataFrame([(1, 50), (1, 7), (1, 300000), (2, 3)], "g int, o long")
     got = sorted((r.g, r.o, r.position) for r in rank_by_integer(df, ["g"], "o", block=16).collect())
     assert got == [(1, 7, 1), (1, 50, 2), (1, 300000, 3), (2, 3, 1)]
