@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.operators.storage import reliable_checkpoint
+
 # Relative standard deviation of the distinct-count sketch: 1% keeps every
 # estimate well inside a 5% band.
 DISTINCT_RSD = 0.01
@@ -22,9 +24,11 @@ def heavy_hitters(keys: DataFrame, key: str, share: float) -> DataFrame:
 
     Counting is map-side combined, so the shuffle carries one partial count
     per key and partition; the counts are exact, which meets any error bound.
+    The counts are checkpointed and the total is their sum, so the rows are
+    read once.
     """
-    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = keys.count()
+    counts = reliable_checkpoint(keys.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select(key, F.col("n").cast("double").alias("count_estimate"))
 
 
