@@ -19,7 +19,7 @@ def line_offsets(rows: DataFrame, by: list[str], line: str = "line_no") -> DataF
     """Per group and line: copies ``c`` and zero-based offset ``o`` of its
     first copy in line order."""
     per_line = rows.groupBy(*by, line).agg(F.count(F.lit(1)).alias("c"))
-    return prefix_sum(per_line, by, line, "c", "o")
+    return prefix_sum(per_line, by, line, "c", "o", materialize=True)
 
 
 def line_spans(offsets: DataFrame, row_limit: int) -> DataFrame:

@@ -13,7 +13,7 @@ def distinct_in_order(findings: DataFrame, key: str, group: str = "delivery_id",
     """Distinct ``key`` values per group, with the first line holding each and
     its 1-based rank by that line (null is one value)."""
     firsts = findings.groupBy(group, key).agg(F.min(order).alias("first_line"))
-    return rank_by_integer(firsts, [group], "first_line", "position")
+    return rank_by_integer(firsts, [group], "first_line", "position", materialize=True)
 
 
 def first_value(findings: DataFrame, key: Column, value: str, by: list[str],

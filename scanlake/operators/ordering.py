@@ -24,29 +24,37 @@ _ROW_BITS = 33
 
 
 def prefix_sum(df: DataFrame, by: list[str], order: str, weight: str, out: str,
-               block: int = BLOCK) -> DataFrame:
+               block: int = BLOCK, materialize: bool = False) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over rows of the same ``by`` group
     with a smaller integer ``order`` (rows must be unique on by + order).
 
     Each window holds at most ``block`` rows; block totals are summed in a
-    second, much smaller window per group.
+    second, much smaller window per group. The input is read by both steps;
+    ``materialize`` checkpoints it first so an expensive input is computed
+    once.
     """
+    if materialize:
+        df = reliable_checkpoint(df)
     blk = "_blk"
     with_blk = df.withColumn(blk, F.floor(F.col(order) / block))
     w_in = Window.partitionBy(*by, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = with_blk.withColumn("_in", F.coalesce(F.sum(weight).over(w_in), F.lit(0)))
-    totals = with_blk.groupBy(*by, blk).agg(F.sum(weight).alias("_bt"))
+    w_blk_all = Window.partitionBy(*by, blk)
+    inner = with_blk.withColumns({"_in": F.coalesce(F.sum(weight).over(w_in), F.lit(0)),
+                                  "_bt": F.sum(weight).over(w_blk_all)})
+    # Totals come from the windowed rows, so both branches share one
+    # exchange and the input is read once.
+    totals = inner.groupBy(*by, blk).agg(F.max("_bt").alias("_total"))
     w_blk = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_bo", F.coalesce(F.sum("_bt").over(w_blk), F.lit(0))).drop("_bt")
+    offsets = totals.withColumn("_bo", F.coalesce(F.sum("_total").over(w_blk), F.lit(0))).drop("_total")
     return (inner.join(offsets, [*by, blk])
             .withColumn(out, (F.col("_bo") + F.col("_in")).cast("bigint"))
-            .drop(blk, "_in", "_bo"))
+            .drop(blk, "_in", "_bo", "_bt"))
 
 
 def rank_by_integer(df: DataFrame, by: list[str], order: str, out: str = "position",
-                    block: int = BLOCK) -> DataFrame:
+                    block: int = BLOCK, materialize: bool = False) -> DataFrame:
     """1-based rank by an integer key that is unique within each group."""
-    ranked = prefix_sum(df.withColumn("_one", F.lit(1)), by, order, "_one", "_before", block)
+    ranked = prefix_sum(df.withColumn("_one", F.lit(1)), by, order, "_one", "_before", block, materialize)
     return ranked.withColumn(out, (F.col("_before") + 1).cast("int")).drop("_one", "_before")
 
 

@@ -60,9 +60,9 @@ def records(export_files: DataFrame) -> DataFrame:
     quotes = F.when(is_banner_line, F.lit(0)).otherwise(
         F.pmod(F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))), F.lit(2)))
     lines = lines.withColumn("q", quotes.cast("bigint"))
-    lines = prefix_sum(lines, ["file_id"], "line_pos", "q", "q_before")
+    lines = prefix_sum(lines, ["file_id"], "line_pos", "q", "q_before", materialize=True)
     lines = lines.withColumn("ends", (F.pmod(F.col("q_before") + F.col("q"), F.lit(2)) == 0).cast("bigint"))
-    lines = prefix_sum(lines, ["file_id"], "line_pos", "ends", "rec")
+    lines = prefix_sum(lines, ["file_id"], "line_pos", "ends", "rec", materialize=True)
     grouped = lines.groupBy("file_id", "rec").agg(
         F.min("line_pos").alias("first_pos"), F.first("banner").alias("banner"),
         F.sort_array(F.collect_list(F.struct("line_pos", "line"))).alias("parts"))
@@ -70,7 +70,7 @@ def records(export_files: DataFrame) -> DataFrame:
     recs = (grouped.withColumn("text", text)
             .where(~(F.col("banner") & (F.col("first_pos") == 0)) & (F.col("text") != ""))
             .drop("parts"))
-    ranked = rank_by_integer(recs, ["file_id"], "rec", "_n")
+    ranked = rank_by_integer(recs, ["file_id"], "rec", "_n", materialize=True)
     return (dimension_join(ranked, files.select("file_id", "file_name", "dialect"), "file_id")
             .select("file_id", "file_name", "dialect", "banner",
                     (F.col("_n") - 1).cast("bigint").alias("record_no"), "text",
