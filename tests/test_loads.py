@@ -164,3 +164,18 @@ def test_reload_with_fewer_rows_then_none(spark):
         assert row.load_id == 7 and row.prev_status == "C"
         assert ls.rows("raw_qid", findings.schema).count() == expected
         assert ls.rows("archive_qid", findings.schema).count() == expected
+
+
+def test_dialects_share_one_ledger(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    store = new_store(spark, "test-shared")
+    qid = ld.incremental_load_qid(spark, folder, RUN, store).collect()
+    ls = LoadStore(spark, store)
+    files = spark.read.parquet(f"{folder}/scan_files.parquet")
+    r7 = ld.incremental_load(ls, files, spark.read.parquet(f"{folder}/r7_findings.parquet"), ld.R7, RUN).collect()
+    new_qid = {r.load_id for r in qid if r.decision == lg.INSERTED}
+    new_r7 = {r.load_id for r in r7 if r.decision == lg.INSERTED}
+    assert new_qid and new_r7 and not (new_qid & new_r7)
+    ledger = ls.ledger().collect()
+    assert len({r.load_id for r in ledger}) == len(ledger)
+    assert min(new_r7) > max(r.load_id for r in spark.read.parquet(f"{folder}/load_ledger.parquet").collect())
