@@ -127,6 +127,9 @@ def incremental_load(store: LoadStore, files: DataFrame, findings: DataFrame, di
     attempt = new_attempt()
     run_date = run_clock(run_time)
     deliveries = load_order(files, dialect.name)
+    # Only the run's deliveries are read: a semi-join on delivery_id, which
+    # prunes landing files partitioned by delivery.
+    findings = dimension_join(findings, deliveries.select("delivery_id"), "delivery_id", "left_semi")
     counts = findings.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_rows"))
     plan = (plan_admissions(deliveries, store.ledger(), store.max_load_id()).join(counts, "delivery_id", "left")
             .withColumn("rows_loaded", F.when(F.col("loads"), F.coalesce("_rows", F.lit(0))).cast("bigint"))
@@ -146,7 +149,8 @@ def incremental_load(store: LoadStore, files: DataFrame, findings: DataFrame, di
     store.write_loads(archive_table(dialect), raw_now, load_ids, attempt)
     store.add_events(_stage_events(plan, "archive", run_date, base=base))
 
-    refresh_masters(store, findings, loaded, dialect, attempt)
+    loaded_findings = dimension_join(findings, loaded.select("delivery_id"), "delivery_id", "left_semi")
+    refresh_masters(store, loaded_findings, loaded, dialect, attempt)
     elapsed = int(time.monotonic() - started)
     store.add_events(_stage_events(plan, "complete", run_date, seconds_to_hhmmss_number(F.lit(elapsed)), base))
     return plan.select("delivery_id", "file_name", "decision", "load_id", "rows_loaded")
