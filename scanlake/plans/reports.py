@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.functions.cells import digits_bigint, host_key
+from scanlake.functions.cells import digits_bigint, host_key, severity_level
+from scanlake.functions.dates import parse_qid_date, seconds_between
 from scanlake.operators import exposure as ex
 from scanlake.operators import findings as fo
 from scanlake.operators import inventory as inv
@@ -356,3 +357,46 @@ def host_directory_drift(spark: SparkSession, folder: str) -> DataFrame:
 def lk_missing_name(c):
     """A store name is missing when null, blank or the text 'nan' (any case)."""
     return c.isNull() | (F.trim(c) == "") | (F.lower(c) == "nan")
+
+
+def fix_rate_per_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per QID delivery in load order: findings (copies counted once), fixed
+    and open rows, and the fixed share."""
+    loads = load_order(_files(spark, folder), "qid").select("delivery_id", "load_order")
+    rows = fo.drop_copies(_qid(spark, folder).select("delivery_id", "line_no", "vulnstatus"))
+    per = rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("findings"),
+                                          F.count_if(F.col("vulnstatus") == "Fixed").alias("fixed"))
+    return (loads.join(per, "delivery_id", "left").fillna(0, ["findings", "fixed"])
+            .select("delivery_id", "load_order", "findings", "fixed", (F.col("findings") - F.col("fixed")).alias("open"),
+                    F.when(F.col("findings") > 0, F.col("fixed") / F.col("findings")).alias("fixed_share")))
+
+
+# Upper bounds (days) of the age bands of open findings; the last band is open-ended.
+AGE_BANDS = (30, 90, 180)
+
+
+def open_findings_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Open finding keys in the latest state of every finding, per severity
+    and age band: days from first detection to the scan date of the scan
+    that reported the state (bands 0-30, 31-90, 91-180, over 180, and
+    'unknown' when either date is missing)."""
+    files = _files(spark, folder)
+    scans = scan_order(files)
+    keyed = ex.finding_key(_qid(spark, folder).select("delivery_id", "line_no", "ip", "qid", "port", "protocol",
+                                                      "vulnstatus", "severity", "firstdetected"))
+    per = keyed.groupBy(*ex.FINDING_KEY, "delivery_id").agg(
+        F.max_by(F.struct("vulnstatus", "severity", "firstdetected"), "line_no").alias("_v"),
+        F.max("line_no").alias("line_no"))
+    ordered = dimension_join(per, scans.select("delivery_id", "scan_order", "scan_date"), "delivery_id")
+    latest = ordered.groupBy(*ex.FINDING_KEY).agg(
+        F.max_by(F.struct("_v", "scan_date"), F.struct("scan_order", "line_no")).alias("s"))
+    age = F.floor(seconds_between(F.col("s.scan_date"), parse_qid_date(F.col("s._v.firstdetected"))) / 86400)
+    band = F.when(age.isNull(), "unknown")
+    low = 0
+    for high in AGE_BANDS:
+        band = band.when(age <= high, f"{low}-{high}")
+        low = high + 1
+    band = band.otherwise(f"over {AGE_BANDS[-1]}")
+    return (latest.where(F.col("s._v.vulnstatus") != "Fixed")
+            .select(severity_level(F.col("s._v.severity")).alias("severity"), band.alias("age_band"))
+            .groupBy("severity", "age_band").agg(F.count(F.lit(1)).alias("open_findings")))
