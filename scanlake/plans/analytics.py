@@ -13,7 +13,7 @@ from scanlake.operators import approx, classifier, graph
 from scanlake.operators import lookups as lk
 from scanlake.operators.joins import dimension_join
 from scanlake.operators.ordering import load_order
-from scanlake.operators.storage import new_store, persist
+from scanlake.operators.storage import new_store, persist, reliable_checkpoint
 from scanlake.sources import tables as t
 
 
@@ -30,7 +30,9 @@ def host_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     q = _qid(spark, folder).select(host_key("ip").alias("ip"), F.lower("dns").alias("name"))
     r = t.read_table(spark, folder, t.R7_FINDINGS).select(host_key("assetipaddress").alias("ip"),
                                                            F.lower("assetname").alias("name"))
-    pairs = q.unionByName(r).where(F.col("ip").isNotNull()).distinct()
+    # The distinct pairs are read by every propagation round, so they are
+    # materialised once instead of rescanning the findings each round.
+    pairs = reliable_checkpoint(q.unionByName(r).where(F.col("ip").isNotNull()).distinct())
     addresses = pairs.select("ip").distinct()
     edges = pairs.where(F.col("name").isNotNull() & (F.col("name") != ""))
     return graph.clusters(addresses, edges)
