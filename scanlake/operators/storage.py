@@ -2,7 +2,9 @@
 
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can
 reach; jobs cut lineage there and create their output stores under it.
-When the setting is absent (a local session), a private folder is made.
+When the setting is absent, a local session gets a private folder, and a
+cluster session is refused: a machine-local folder would not survive the
+loss of the machine.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; set it when unset."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         conf = tempfile.mkdtemp(prefix="scanlake-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", conf)
     if spark.sparkContext.getCheckpointDir() is None:
