@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from scanlake.operators.storage import reliable_checkpoint
 
-# Largest row count of a side that is broadcast.
-BROADCAST_ROWS = 2_000_000
+# Largest row count of a side that is broadcast. The sides joined this way
+# carry a few narrow columns, so this also bounds the broadcast in bytes;
+# call sites with wide rows pass a lower bound.
+BROADCAST_ROWS = 100_000
+# Bound for sides whose rows hold arrays or maps (a header per file).
+WIDE_BROADCAST_ROWS = 10_000
 # Salts per key when the small side is too large to broadcast.
 SALTS = 32
 

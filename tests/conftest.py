@@ -23,6 +23,7 @@ def data_root() -> str:
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("scanlake-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true"))
