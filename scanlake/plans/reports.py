@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.functions.cells import digits_bigint, host_key, severity_level
+from scanlake.functions import text
 from scanlake.functions.dates import parse_qid_date, seconds_between
 from scanlake.operators import exposure as ex
 from scanlake.operators import findings as fo
@@ -16,6 +17,7 @@ from scanlake.operators import lookups as lk
 from scanlake.operators.joins import dimension_join
 from scanlake.operators.ordering import load_order, scan_order
 from scanlake.operators.storage import new_store, persist
+from scanlake.plans.loads import masters
 from scanlake.sources import tables as t
 from scanlake.sources.dialects import QID
 
@@ -274,8 +276,7 @@ def inventory_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 def pad_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each sid right-aligned to width 30 for the listing."""
-    from scanlake.functions.text import pad_label as pad
-    return _inventory(spark, folder).select("env", "hostname", "sid", pad("sid").alias("label"))
+    return _inventory(spark, folder).select("env", "hostname", "sid", text.pad_label("sid").alias("label"))
 
 
 def inventory_rollup(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -319,7 +320,6 @@ def vulnerability_prevalence(spark: SparkSession, folder: str) -> DataFrame:
 def master_growth_per_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per QID delivery in load order: hosts and vulnerabilities it added to
     the masters, and the master rows those keys produced."""
-    from scanlake.plans.loads import masters
     assets, vulns = masters(spark, folder, QID)
     a = assets.groupBy("load_id").agg(F.countDistinct("ip").alias("new_hosts"),
                                       F.count(F.lit(1)).alias("new_asset_rows"))
