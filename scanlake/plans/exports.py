@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.cells import digits_bigint, is_ipv4, is_missing
 from scanlake.functions.text import csv_record, join_path, piece_file_name
 from scanlake.operators import chunks
+from scanlake.operators.findings import typed_qid, typed_r7
 from scanlake.operators.ordering import load_order
 from scanlake.operators.storage import new_store, persist
 from scanlake.sources import export_text as et
@@ -150,9 +151,11 @@ def ingest_export_files(spark: SparkSession, folder: str, store: str | None = No
     rows = ingest(et.records(_exports(spark, folder)))
     store = store or new_store(spark, "ingest")
     rows = persist(rows, f"{store}/parsed")
+    typing = {"qid": typed_qid, "r7": typed_r7}
     for name, dialect in DIALECTS.items():
-        (rows.where(F.col("valid") & (F.col("dialect") == name))
-         .select("file_id", "record_no", *dialect.columns)
+        valid = (rows.where(F.col("valid") & (F.col("dialect") == name))
+                 .select(F.col("file_id").alias("delivery_id"), F.col("record_no").alias("line_no"), *dialect.columns))
+        (typing[name](valid).withColumnRenamed("delivery_id", "file_id").withColumnRenamed("line_no", "record_no")
          .write.mode("errorifexists").parquet(f"{store}/{dialect.findings_table}"))
     rows.where(~F.col("valid")).select("file_id", "record_no", "dialect", "reason").write.mode(
         "errorifexists").parquet(f"{store}/quarantine")

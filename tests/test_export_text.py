@@ -115,3 +115,19 @@ def test_split_csv_pieces_decode_to_records(spark, data_dir):
         assert all(counts[p] == 7 for p in pieces[:-1])
         assert all(r.piece_name == f"output_{r.piece}.csv" for r in mine)
     assert F is not None
+
+
+def test_ingest_writes_typed_tables_and_quarantine(spark, sf001, tmp_path):
+    store = str(tmp_path / "ingest")
+    rows = exports.ingest_export_files(spark, sf001, store=store).collect()
+    qid = spark.read.parquet(f"{store}/qid_findings")
+    types = dict(qid.dtypes)
+    assert types["qid"] == "bigint" and types["severity"] == "int" and types["firstdetected"] == "timestamp_ntz"
+    quarantine = spark.read.parquet(f"{store}/quarantine")
+    valid = sum(r.valid for r in rows)
+    written = qid.count()
+    r7 = f"{store}/r7_findings"
+    written += spark.read.parquet(r7).count()
+    assert written == valid
+    assert quarantine.count() == len(rows) - valid
+    assert {r.reason for r in quarantine.collect()} <= {"bad_ip", "missing_key"}
