@@ -62,3 +62,20 @@ def test_alerts_follow_arrival_order(spark, sf001):
             if r.ip not in first or order[r.delivery_id] < order[first[r.ip]]:
                 first[r.ip] = r.delivery_id
     assert got == first
+
+
+def test_replayed_batch_is_not_counted_twice(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/scan_files.parquet").select(*sd.NOTICE_SCHEMA.names)
+    findings = {"qid": spark.read.parquet(f"{sf001}/qid_findings.parquet"),
+                "r7": spark.read.parquet(f"{sf001}/r7_findings.parquet")}
+    ls = LoadStore(spark, tempfile.mkdtemp(prefix="scanlake-test-replay-"))
+    handle = sd.ingest_handler(ls, findings)
+    handle(files, 0)
+    handle(files, 0)
+    got = {r.delivery_id: r.rows for r in sd.ingest_summary(ls, files, findings).collect()}
+    for name, df in findings.items():
+        for r in df.groupBy("delivery_id").count().collect():
+            assert got[r.delivery_id] == r["count"]
+    ledger = ls.ledger().collect()
+    assert len(ledger) == files.count()
+    assert all((r.status, r.load_status) == ("C", "FL") for r in ledger)
