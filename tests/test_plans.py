@@ -33,3 +33,25 @@ def test_point_lookup_is_pushed_to_parquet(spark, sf0001):
 def test_projection_is_pruned_at_the_scan(spark, sf0001):
     text = plan_text(reports.row_counts(spark, sf0001))
     assert "ReadSchema: struct<delivery_id:bigint>" in text
+
+
+def unpartitioned_windows(text):
+    """Order expressions of windows that have no partition columns."""
+    import re
+    out = []
+    for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", text):
+        first = spec.split(", ")[0]
+        if " ASC" in first or " DESC" in first:
+            out.append(first)
+    return out
+
+
+@pytest.mark.parametrize("job", PURE + [reports.top_vulnerable_hosts, reports.sort_inventory, loads.snapshot_load,
+                                        loads.append_findings, loads.archive_load],
+                         ids=lambda j: j.__name__)
+def test_no_single_partition_window_over_findings(spark, sf0001, job):
+    for order in unpartitioned_windows(plan_text(job(spark, sf0001))):
+        # Allowed: offsets of a range-partitioned sort (one row per
+        # partition), running totals of blocks (one row per 65,536 rows)
+        # and the k rows of a top-k report.
+        assert order.startswith(("_part", "_blk", "score")), f"{job.__name__}: {order}"
