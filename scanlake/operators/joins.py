@@ -25,12 +25,17 @@ SALTS = 32
 
 
 def dimension_join(facts: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "inner",
-                   max_rows: int = BROADCAST_ROWS, salts: int = SALTS, materialize: bool = False) -> DataFrame:
+                   max_rows: int | None = None, salts: int = SALTS, materialize: bool = False,
+                   wide: bool = False) -> DataFrame:
     """``facts`` joined to ``dim`` (unique on ``on``), broadcasting ``dim``
     only after its size is checked, else salting the join.
 
-    ``materialize`` checkpoints ``dim`` first; use it when ``dim`` is derived
-    from the facts, so counting it does not compute that lineage twice."""
+    ``max_rows`` overrides the broadcast bound; ``wide`` selects the lower
+    bound for sides whose rows hold arrays or maps. ``materialize``
+    checkpoints ``dim`` first; use it when ``dim`` is derived from the facts,
+    so counting it does not compute that lineage twice."""
+    if max_rows is None:
+        max_rows = WIDE_BROADCAST_ROWS if wide else BROADCAST_ROWS
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")

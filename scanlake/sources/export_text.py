@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.cells import CSV_NULL_TOKENS
-from scanlake.operators.joins import WIDE_BROADCAST_ROWS, dimension_join
+from scanlake.operators.joins import dimension_join
 from scanlake.operators.ordering import prefix_sum, rank_by_integer
 from scanlake.sources.dialects import QID_COLUMNS, R7_COLUMNS
 
@@ -86,7 +86,7 @@ def cells(recs: DataFrame) -> DataFrame:
     """One row per data record and header column: file_id, record_no, column,
     value (null when empty or a missing-value token; short records padded)."""
     data = recs.where(F.col("record_no") > 0).select("file_id", "record_no", "fields")
-    joined = dimension_join(data, headers(recs), "file_id", max_rows=WIDE_BROADCAST_ROWS, materialize=True)
+    joined = dimension_join(data, headers(recs), "file_id", wide=True, materialize=True)
     pairs = F.transform("header", lambda h, i: F.struct(h.alias("column"), F.get(F.col("fields"), i).alias("value")))
     out = joined.select("file_id", "record_no", F.inline(pairs))
     return out.withColumn("value", F.when(~F.col("value").isin(*CSV_NULL_TOKENS), F.col("value")))
@@ -120,6 +120,6 @@ def typed_rows(recs: DataFrame, columns: tuple) -> DataFrame:
              .groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("canonical", F.col("position") - 1)))
                                      .alias("idx")))
     data = dimension_join(recs.where(F.col("record_no") > 0).select("file_id", "record_no", "dialect", "fields"),
-                          names, "file_id", max_rows=WIDE_BROADCAST_ROWS, materialize=True)
+                          names, "file_id", wide=True, materialize=True)
     return data.select("file_id", "record_no", "dialect",
                        *[F.get(F.col("fields"), F.try_element_at("idx", F.lit(c))).alias(c) for c in columns])

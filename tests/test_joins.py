@@ -18,3 +18,29 @@ def test_salted_and_broadcast_paths_match_plain_join(spark, how, max_rows):
     got = sorted(tuple(r) for r in dimension_join(facts, dim, "k", how, max_rows=max_rows, salts=4).collect())
     want = sorted(tuple(r) for r in facts.join(dim, "k", how).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["new_assets", "host_risk_score", "current_exposure", "dates_to_text",
+                                  "validate_findings", "streaming_new_host_alerts"])
+def test_jobs_match_sql_on_the_salted_path(spark, sf001, monkeypatch, name):
+    """With every broadcast bound at zero the jobs take the salted join
+    used for large sides and still return the rows their SQL states."""
+    from scanlake.operators import joins
+    from scanlake.plans.sql import oracle_queries
+    from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+    from tests.test_oracle_sql import job
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "WIDE_BROADCAST_ROWS", 0)
+    got = rows_of_spark(job(name)(spark, sf001))
+    want = rows_of_duck(duck(sf001), oracle_queries()[name])
+    only_spark, only_sql = diff(got, want)
+    assert not only_spark and not only_sql
+
+
+def test_csv_cells_on_the_salted_path(spark, sf001, monkeypatch):
+    from scanlake.operators import joins
+    from scanlake.plans import exports
+    baseline = sorted(tuple(r) for r in exports.csv_scan(spark, sf001).collect())
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "WIDE_BROADCAST_ROWS", 0)
+    assert sorted(tuple(r) for r in exports.csv_scan(spark, sf001).collect()) == baseline
