@@ -1,10 +1,12 @@
-"""Connected components of the address-name graph by min-label propagation.
+"""Connected components of a graph given by its edges.
 
-Addresses and host names form a bipartite graph; every finding row links
-its address to its name. Each round sends the smallest address label from
-addresses to names and back, then lets each address adopt the label of its
-label (pointer jumping), so long chains converge in logarithmic rounds. Rounds are joins and aggregations over distinct
-edges, checkpointed in the shared folder, and stop when no label changes.
+Two steps take turns until nothing changes: every vertex links its larger
+neighbours to its smallest one, then links its smaller neighbours to the
+smallest. Each pair of steps about halves the way to the component's smallest
+vertex, so long chains take a logarithmic number of rounds, and in the end
+every vertex has one edge to that vertex. Minima are taken before the joins,
+and Spark splits the joins' skewed keys at run time. Rounds are checkpointed in
+the shared folder.
 """
 
 from __future__ import annotations
@@ -15,37 +17,50 @@ from pyspark.sql import functions as F
 from scanlake.operators.storage import reliable_checkpoint
 
 
-def components(addresses: DataFrame, edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Label every address and name with the smallest address of its component.
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
 
-    ``addresses``: distinct ``ip``; ``edges``: distinct (ip, name). Returns
-    (ip, label) and (name, label). Raises if ``max_rounds`` do not converge.
-    """
-    labels = reliable_checkpoint(addresses.select("ip", F.col("ip").alias("label")))
-    for _ in range(max_rounds):
-        names = edges.join(labels, "ip").groupBy("name").agg(F.min("label").alias("label"))
-        back = edges.join(names, "name").groupBy("ip").agg(F.min("label").alias("nl"))
-        updated = (labels.join(back, "ip", "left")
-                   .select("ip", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: a label is an address, so take that address's
-        # label too; chains shrink by half each round.
-        jumped = (updated.join(updated.select(F.col("ip").alias("label"), F.col("label").alias("hop")), "label", "left")
-                  .select("ip", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        updated = reliable_checkpoint(jumped)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "ip").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            names = reliable_checkpoint(edges.join(labels, "ip").groupBy("name").agg(F.min("label").alias("label")))
-            return labels, names
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Edges (u, v) with u > v; the same graph, larger neighbours moved."""
+    both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+    return both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    low = edges.groupBy("u").agg(F.min("v").alias("low"))
+    moved = edges.join(low, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return moved.unionAll(low.select("u", F.col("low").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges`` has two columns of one orderable type. Returns ``id`` and
+    ``component``, the smallest vertex it is connected to, for every vertex
+    that has an edge to another one."""
+    a, b = (F.col(c) for c in edges.columns)
+    current = reliable_checkpoint(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    before, after = None, _fingerprint(current)
+    while before != after:
+        current = reliable_checkpoint(_small_star(_large_star(current)))
+        before, after = after, _fingerprint(current)
+    roots = current.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    return current.select(F.col("u").alias("id"), F.col("v").alias("component")).unionAll(roots)
 
 
 def clusters(addresses: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per address: cluster_id, number of addresses and names in its cluster."""
-    ip_labels, name_labels = components(addresses, edges)
-    ips = ip_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_ips"))
-    names = name_labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_names"))
-    return (ip_labels.join(ips, "label").join(names, "label", "left")
-            .select("ip", F.col("label").alias("cluster_id"), "cluster_ips",
-                    F.coalesce("cluster_names", F.lit(0)).cast("bigint").alias("cluster_names")))
+    """Per address: cluster_id, number of addresses and names in its cluster.
+
+    ``addresses``: distinct ``ip``; ``edges``: distinct (ip, name). Addresses
+    that share a name are linked to the smallest of them.
+    """
+    first = edges.groupBy("name").agg(F.min("ip").alias("first"))
+    links = edges.join(first, "name").select("ip", "first")
+    found = reliable_checkpoint(connected_components(links))
+    labels = (addresses.join(found.withColumnRenamed("id", "ip"), "ip", "left")
+              .select("ip", F.coalesce("component", "ip").alias("cluster_id")))
+    names = (first.join(found, F.col("first") == F.col("id"), "left")
+             .groupBy(F.coalesce("component", "first").alias("cluster_id")).agg(F.count(F.lit(1)).alias("cluster_names")))
+    ips = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_ips"))
+    return (labels.join(ips, "cluster_id").join(names, "cluster_id", "left")
+            .select("ip", "cluster_id", "cluster_ips", F.coalesce("cluster_names", F.lit(0)).cast("bigint").alias("cluster_names")))
