@@ -5,6 +5,11 @@ occur in it and how few documents have them. Improved consistent weighted
 sampling draws samples from such a set so that two documents draw the same one
 with a probability equal to their weighted Jaccard similarity. Samples are
 banded into buckets; candidates from the buckets are checked exactly.
+
+In a bucket all documents are compared with one of them, the one with the most
+neighbours. For what that leaves apart, two documents can only be similar if
+they share one of their rarest shingles, so variants of one text with many
+changes of their own are told apart without comparing them all.
 """
 
 from __future__ import annotations
@@ -16,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.llm.linking import link, shared_buckets
+from scanlake.llm.linking import led_pairs, no_labels, shared_buckets, unsettled
 from scanlake.llm.words import mix, shingle_hashes, slices, word_hashes
+from scanlake.operators.graph import connected_components
 from scanlake.operators.joins import dimension_join
 from scanlake.operators.storage import new_store, persist, reliable_checkpoint
 
@@ -56,9 +62,8 @@ def _short_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
             yield start + first, data, offsets
 
 
-def shingle_rarity(docs: DataFrame) -> np.ndarray:
-    """The rarity weight of each class of shingles, from all rows of ``docs``
-    (one column of texts)."""
+def class_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """How many rows of ``texts`` (one column) hold each class of shingles, and the number of rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, documents = np.zeros(FREQUENCY_CLASSES, np.int64), 0
         for batch in batches:
@@ -68,11 +73,16 @@ def shingle_rarity(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(found[used], documents))], names=["class", "documents"])
 
-    rows = docs.mapInArrow(count, "class long, documents long").groupBy("class").agg(F.sum("documents").alias("documents")).toArrow()
+    rows = texts.mapInArrow(count, "class long, documents long").groupBy("class").agg(F.sum("documents").alias("documents")).toArrow()
     classes, found = rows["class"].to_numpy(), rows["documents"].to_numpy()
-    total = int(found[classes < 0].sum())
-    table = np.zeros(FREQUENCY_CLASSES)
+    table = np.zeros(FREQUENCY_CLASSES, np.int64)
     table[classes[classes >= 0]] = found[classes >= 0]
+    return table, int(found[classes < 0].sum())
+
+
+def shingle_rarity(texts: DataFrame) -> np.ndarray:
+    """The rarity weight of each class of shingles, from all rows of ``texts``."""
+    table, total = class_frequencies(texts)
     share = np.log1p(np.minimum(table, total)) / max(np.log1p(total), 1e-9)
     return (1 + RARITY * (1 - share)).astype(np.float32)
 
@@ -159,6 +169,51 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, similarity: float) -> D
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, f"a {kind}, b {kind}")
 
 
+def _rare_shingles(texts: DataFrame, rarity, similarity: float) -> DataFrame:
+    """``shingle``, ``id`` and ``mark``: the rarest shingles of each text, as many as
+    leave less than ``similarity`` of its weight. Two similar texts share one.
+    The mark has the weight from that shingle on and that of the whole text."""
+    frequency = texts.sparkSession.sparkContext.broadcast(class_frequencies(texts.select("text"))[0])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in _short_slices(batch["text"]):
+                keys, weights = weighted_shingles(data, offsets, rarity.value)
+                rows, shingles = (keys >> _HASH_BITS).astype(np.int64), keys & np.uint64((1 << 48) - 1)
+                order = np.lexsort((shingles, frequency.value[frequency_class(keys)], rows))
+                rows, shingles, weights = rows[order], shingles[order], weights[order].astype(float)
+                before = np.cumsum(weights) - weights
+                total = np.bincount(rows, weights, minlength=len(offsets) - 1)
+                rest = total[rows] - (before - before[np.searchsorted(rows, rows)])
+                keep = rest >= similarity * total[rows] - 1e-3
+                yield pa.RecordBatch.from_arrays([pa.array(shingles[keep].astype(np.int64)), batch["id"].take(pa.array(first + rows[keep])),
+                                                  pa.array(rest[keep]), pa.array(total[rows[keep]])], names=["shingle", "id", "rest", "total"])
+
+    rows = texts.select("id", "text").mapInArrow(choose, "shingle long, id binary, rest double, total double")
+    return rows.select("shingle", "id", F.struct("rest", "total").alias("mark"))
+
+
+def _links(shared: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
+    """``id`` and ``component`` of all texts that are similar to another one."""
+    members = unsettled(shared, no_labels(shared))
+    links = reliable_checkpoint(_similar(led_pairs(members, F.col("id") == F.col("top")), texts, rarity, similarity))
+    labels = reliable_checkpoint(connected_components(links))
+    apart = unsettled(shared, labels).select("id", "component").distinct()
+    rest = reliable_checkpoint(texts.join(apart, "id"))
+    shingles = _rare_shingles(rest, rarity, similarity).join(apart, "id")
+    # The component with the most members in a bucket has been compared with
+    # itself; only members of others need to look for partners.
+    counts = shingles.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = (counts.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("components"))
+               .where("components > 1").select("shingle", F.col("top.component").alias("largest")))
+    meeting = reliable_checkpoint(shingles.join(largest, "shingle").select(F.col("shingle").alias("bucket"), "id", "mark", "component", "largest"))
+    # From their first common shingle on, similar texts have enough weight left.
+    share = similarity / (1 + similarity)
+    near = lambda x, y: F.least(x["rest"], y["rest"]) >= share * (x["total"] + y["total"]) - 1e-2
+    more = _similar(led_pairs(meeting, F.col("component") != F.col("largest"), near), texts, rarity, similarity)
+    return reliable_checkpoint(connected_components(links.unionAll(reliable_checkpoint(more))))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                     bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``class_id``,
@@ -185,7 +240,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     candidates = reliable_checkpoint(shared.select(F.col("id").alias("content")).distinct())
     texts = persist(dimension_join(plain.select("text", "content"), candidates, "content", "left_semi", max_rows=BROADCAST_IDS)
                     .groupBy(F.col("content").alias("id")).agg(F.first("text").alias("text")), f"{store}/texts")
-    links = link(shared, lambda pairs: _similar(pairs, texts, rarity, similarity))
+    links = _links(shared, texts, rarity, similarity)
     copies = signed.groupBy("content", "id").agg(F.count(F.lit(1)).alias("copies"))
     found = persist(copies.join(links.withColumnRenamed("id", "content"), "content", "left")
                     .withColumn("class", F.coalesce("component", "content")), f"{store}/classes")
