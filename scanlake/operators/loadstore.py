@@ -71,7 +71,9 @@ class LoadStore:
 
     # ledger ---------------------------------------------------------------
     def seed_ledger(self, ledger: DataFrame) -> None:
-        """Store the ledger rows the store starts from."""
+        """Store the ledger rows a new store starts from; one in use keeps its own."""
+        if not self._read("ledger_base", LEDGER_SCHEMA).isEmpty():
+            return
         ledger.select(*lg.LEDGER_COLUMNS).write.mode("append").parquet(self.path("ledger_base"))
 
     def add_events(self, events: DataFrame) -> None:

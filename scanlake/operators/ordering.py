@@ -99,6 +99,13 @@ def scan_order(scan_files: DataFrame, out: str = "scan_order") -> DataFrame:
                            F.col("delivery_id").asc()], out)
 
 
+def delivery_places(scan_files: DataFrame) -> DataFrame:
+    """``scan_order`` and ``load_order`` of each delivery as values that do not
+    depend on the other deliveries, so runs over different files compare."""
+    return scan_files.select("delivery_id", F.struct("scan_date", "arrived_at", "delivery_id").alias("scan_order"),
+                             F.struct("arrived_at", "delivery_id").alias("load_order"))
+
+
 def last_delivery(ordered: DataFrame, order_col: str = "load_order") -> DataFrame:
     """Flag ``is_last`` on the delivery with the highest order number."""
     top = ordered.agg(F.max(order_col).alias("_top"))

@@ -13,6 +13,7 @@ from scanlake.operators import approx, classifier, graph
 from scanlake.operators import lookups as lk
 from scanlake.operators.joins import dimension_join
 from scanlake.operators.ordering import load_order
+from scanlake.operators.loadstore import LoadStore, new_attempt
 from scanlake.operators.storage import new_store, persist, reliable_checkpoint
 from scanlake.sources import tables as t
 
@@ -100,7 +101,8 @@ def upsert_lookup(spark: SparkSession, folder: str, store: str | None = None) ->
     """Upsert the host lookup of all findings into the host store by address.
 
     The name of an address is the DNS on its first row in load order;
-    a missing name is stored as 'nan'. Writes the store as a new version."""
+    a missing name is stored as 'nan'. Writes the store as a new version; a
+    run on an existing ``store`` goes on from its last one."""
     order = load_order(_files(spark, folder), "qid").select("delivery_id", "load_order")
     rows = (_qid(spark, folder).select("delivery_id", "line_no", trimmed_present("ip").alias("ip"), "dns")
             .transform(lambda d: dimension_join(d, order, "delivery_id", "left"))
@@ -108,8 +110,11 @@ def upsert_lookup(spark: SparkSession, folder: str, store: str | None = None) ->
     items = lk.first_value(rows, F.col("ip"), "dns", [], F.struct("load_order", "line_no"), "ip", "dns")
     items = items.select("ip", nan_text("dns").alias("hostname"))
     directory = t.read_table(spark, folder, t.HOST_DIRECTORY)
-    store = store or new_store(spark, "host-store")
-    return persist(lk.upsert(directory, items, "ip", "hostname"), f"{store}/host_directory")
+    ls = LoadStore(spark, store or new_store(spark, "host-store"))
+    schema = lk.upsert(directory, items, "ip", "hostname").schema
+    stored = ls.version("host_directory", schema).select(*directory.columns)
+    ls.write_version("host_directory", lk.upsert(directory if stored.isEmpty() else stored, items, "ip", "hostname"), new_attempt())
+    return ls.version("host_directory", schema)
 
 
 def lookup_extraction(spark: SparkSession, folder: str, delivery_id: int | None = None,

@@ -12,7 +12,8 @@ from scanlake.functions.text import clock_text, hhmmss_digits, hhmmss_to_clock,
 from scanlake.operators import ledger as lg
 from scanlake.operators.findings import run_clock
 from scanlake.operators.ordering import number_rows
-from scanlake.operators.storage import new_store, persist
+from scanlake.operators.loadstore import LEDGER_SCHEMA, LoadStore, new_attempt
+from scanlake.operators.storage import new_store
 from scanlake.sources import tables as t
 
 
@@ -64,13 +65,16 @@ def register(files: DataFrame, ledger: DataFrame, run_time: dt.datetime) -> Data
 
 def register_load(spark: SparkSession, folder: str, run_time: dt.datetime | None = None,
                   store: str | None = None) -> DataFrame:
-    """Register newly landed files as initiated loads and write the ledger."""
-    ledger = _ledger(spark, folder)
+    """Register newly landed files as initiated loads and write the ledger.
+
+    A run on an existing ``store`` goes on from the ledger in it."""
+    ls = LoadStore(spark, store or new_store(spark, "ledger"))
+    ledger = ls.version("ledger", LEDGER_SCHEMA)
+    if ledger.isEmpty():
+        ledger = _ledger(spark, folder).select(*lg.LEDGER_COLUMNS)
     new_rows = register(_files(spark, folder), ledger, run_time or dt.datetime.now())
-    store = store or new_store(spark, "ledger")
-    added = persist(new_rows, f"{store}/ledger_added")
-    result = persist(ledger.select(*lg.LEDGER_COLUMNS).unionByName(added), f"{store}/ledger")
-    return result.select(
+    ls.write_version("ledger", ledger.unionByName(new_rows), new_attempt())
+    return ls.version("ledger", LEDGER_SCHEMA).select(
         "load_id", "file_name", "status", "load_status", "run_date", "scan_date", "time_taken")
 
 

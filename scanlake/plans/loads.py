@@ -110,10 +110,8 @@ def refresh_masters(store: LoadStore, findings: DataFrame, loaded: DataFrame, di
         fresh = fresh.select(key, *attrs, "load_id", "status", "scan_date")
         table = f"{name}_{dialect.name}"
         prior = store.version(table, fresh.schema)
-        keep_new = F.lit(cut == 0) & (F.col("load_id") == F.lit(last_id))
-        promoted = (ms.promote(prior, ledger, -1)
-                    .withColumn("status", F.when((F.col("status") == "Reported") & keep_new
-                                                 & F.col("load_id").isNotNull(), "New").otherwise(F.col("status"))))
+        # Rows of the last load stay new only if no other load came before it in this run.
+        promoted = ms.promote(prior, ledger, last_id if cut == 0 else -1)
         added = fresh.join(prior.select(key), key, "left_anti")
         store.write_version(table, promoted.unionByName(added), attempt)
 
@@ -322,14 +320,18 @@ def purge_run_date(spark: SparkSession, folder: str, run_date: dt.datetime | Non
 
 
 def rotate_snapshot(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Final current and previous snapshots after rotating every QID delivery."""
+    """Final current and previous snapshots after rotating every QID delivery.
+
+    What ``store`` holds from an earlier run moves to previous."""
     ordered = last_delivery(load_order(_files(spark, folder), "qid")).select("delivery_id", "is_last")
     rows = dimension_join(_stamped_with_scan_date(spark, folder), ordered, "delivery_id")
-    store = store or new_store(spark, "rotate")
-    cur = persist(rows.where("is_last").drop("is_last"), f"{store}/current").withColumn("snapshot", F.lit("current"))
-    prev = persist(rows.where(~F.col("is_last")).drop("is_last"), f"{store}/previous").withColumn(
-        "snapshot", F.lit("previous"))
-    return (cur.unionByName(prev).groupBy("snapshot", "delivery_id").agg(F.count(F.lit(1)).alias("rows")))
+    ls = LoadStore(spark, store or new_store(spark, "rotate"))
+    rows = rows.withColumn("snapshot", F.when(F.col("is_last"), "current").otherwise("previous")).drop("is_last")
+    stored = ls.version("snapshots", rows.schema)
+    if not rows.isEmpty():
+        stored = stored.withColumn("snapshot", F.lit("previous"))
+    ls.write_version("snapshots", rows.unionByName(stored), new_attempt())
+    return ls.version("snapshots", rows.schema).groupBy("snapshot", "delivery_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def snapshot_load(spark: SparkSession, folder: str, run_time: dt.datetime | None = None,
@@ -339,12 +341,12 @@ def snapshot_load(spark: SparkSession, folder: str, run_time: dt.datetime | None
     Loading moves current to previous; a reload first deletes the previous
     rows of its scan date. A delivery's rows end in previous unless it is the
     last loaded one or a reload two or more loads later shares its scan date.
+    A run on an existing ``store`` goes on from its snapshots and masters.
     """
     run_time = run_time or dt.datetime.now()
     ls = LoadStore(spark, store or new_store(spark, "snapshot"))
-    ledger = t.read_table(spark, folder, t.LOAD_LEDGER)
-    ls.seed_ledger(ledger)
-    plan = plan_admissions(load_order(_files(spark, folder), "qid"), ledger)
+    ls.seed_ledger(t.read_table(spark, folder, t.LOAD_LEDGER))
+    plan = plan_admissions(load_order(_files(spark, folder), "qid"), ls.ledger(), ls.max_load_id())
     attempt = new_attempt()
     plan = persist(plan, ls.path("runs", attempt, "plan"))
     loaded = number_rows(plan.where("loads").select("delivery_id", "load_order", "load_id", "scan_date", "decision"),
@@ -358,8 +360,14 @@ def snapshot_load(spark: SparkSession, folder: str, run_time: dt.datetime | None
     rows = dimension_join(_findings(spark, folder, QID),
                           fate.where(F.col("snapshot").isNotNull()).select(
                               "delivery_id", "snapshot", F.col("scan_date").alias("run_date")), "delivery_id")
-    cur = persist(rows.where(F.col("snapshot") == "current"), ls.path("current"))
-    prev = persist(rows.where(F.col("snapshot") == "previous"), ls.path("previous"))
+    stored = ls.version("snapshots", rows.schema)
+    if last_step:
+        # The stored current rows move at the first load, so only later reloads delete them.
+        purge = reload_by_date.withColumnRenamed("scan_date", "run_date")
+        first_purge = F.when(F.col("snapshot") == "current", 2).otherwise(1)
+        stored = (stored.join(purge, "run_date", "left").where(F.coalesce(F.col("_purge_step") < first_purge, F.lit(True)))
+                  .withColumn("snapshot", F.lit("previous")).select(*rows.columns))
+    ls.write_version("snapshots", rows.unionByName(stored), attempt)
     run_date = run_clock(run_time)
     base = ls.next_seq()
     for stage in ("admit", "raw", "archive", "complete"):
@@ -371,8 +379,10 @@ def snapshot_load(spark: SparkSession, folder: str, run_time: dt.datetime | None
             ("assets", "ip", blank_host_key("ip"), list(QID.host_attributes)),
             ("vulnerabilities", "qid", digits_bigint("qid"), list(QID.vuln_attributes))):
         m = ms.first_seen(ms.master_tuples(findings, key_col, attrs, key), loads, key)
-        ls.write_version(f"{name}_qid", m.select(key, *attrs, "load_id", F.lit("New").alias("status")), attempt)
-    return cur.unionByName(prev).select("snapshot", "delivery_id", "line_no", "run_date")
+        m = m.select(key, *attrs, "load_id", F.lit("New").alias("status"))
+        prior = ls.version(f"{name}_qid", m.schema)
+        ls.write_version(f"{name}_qid", prior.unionByName(m.join(prior.select(key), key, "left_anti")), attempt)
+    return ls.version("snapshots", rows.schema).select("snapshot", "delivery_id", "line_no", "run_date")
 
 
 
@@ -384,7 +394,8 @@ def reload_loads(store: LoadStore, targets: DataFrame, findings: DataFrame, dial
 
     ``targets``: load_id, file_name, delivery_id, scan_date. Each load's raw
     and archive rows are replaced by its delivery's rows (an empty delivery
-    empties the load), and the ledger walks every load through a reload.
+    empties the load), both masters take in keys they lack, and the ledger walks
+    every load through a reload.
     Returns load_id and rows_loaded."""
     spark = store.spark
     started = time.monotonic()
@@ -408,6 +419,8 @@ def reload_loads(store: LoadStore, targets: DataFrame, findings: DataFrame, dial
     raw_now = store.attempt_rows(raw_table(dialect), rows.drop("load_id").schema, attempt)
     store.write_loads(archive_table(dialect), raw_now, ids, attempt)
     store.add_events(events(2))
+    ordered = number_rows(targets, ["load_id"], "load_order")
+    refresh_masters(store, dimension_join(findings, targets.select("delivery_id"), "delivery_id", "left_semi"), ordered, dialect, attempt)
     counts = raw_now.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
     loaded = (ids.join(counts, "load_id", "left")
               .select("load_id", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")))

@@ -11,6 +11,8 @@ from scanlake.functions.cells import digits_bigint, host_key, severity_level
 from scanlake.functions import text
 from scanlake.functions.dates import parse_qid_date, seconds_between
 from scanlake.operators import exposure as ex
+from scanlake.operators.loadstore import LoadStore, new_attempt
+from scanlake.operators.ordering import delivery_places
 from scanlake.operators import findings as fo
 from scanlake.operators import inventory as inv
 from scanlake.operators import lookups as lk
@@ -182,21 +184,26 @@ def top_vulnerable_hosts(spark: SparkSession, folder: str, k: int = 20) -> DataF
     return ex.top_hosts(host_risk_score(spark, folder), k)
 
 
+def _merge_version(spark: SparkSession, store: str, name: str, previous: str | None, updates: DataFrame, merge) -> DataFrame:
+    """Merge updates into the stored table and write it as a new version."""
+    ls = LoadStore(spark, store)
+    schema = merge(None, updates).schema
+    stored = spark.read.schema(schema).parquet(previous) if previous else ls.version(name, schema)
+    ls.write_version(name, merge(stored, updates), new_attempt())
+    return ls.version(name, schema)
+
+
 def current_exposure(spark: SparkSession, folder: str, store: str | None = None,
                      previous: str | None = None) -> DataFrame:
     """Latest state of every finding key, merged into the stored exposure table.
 
-    ``previous`` names an exposure table written by an earlier run (the
-    ``exposure`` table of its store); the scans of ``folder`` are merged into
-    it and the result is written as a new table."""
-    scans = scan_order(_files(spark, folder))
+    The scans of ``folder`` are merged into the exposure table of ``store``,
+    or into the one at the path ``previous``, and written as its next version."""
+    scans = delivery_places(_files(spark, folder))
     updates = ex.exposure_candidates(
         _qid(spark, folder).select("delivery_id", "line_no", "ip", "qid", "port", "protocol",
                                    "vulnstatus", "severity"), scans)
-    store = store or new_store(spark, "exposure")
-    path = f"{store}/exposure"
-    stored = spark.read.parquet(previous) if previous else None
-    return ex.exposure_report(persist(ex.merge_exposure(stored, updates), path))
+    return ex.exposure_report(_merge_version(spark, store or new_store(spark, "exposure"), "exposure", previous, updates, ex.merge_exposure))
 
 
 def remediation_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,14 +250,12 @@ def asset_history_scd(spark: SparkSession, folder: str, store: str | None = None
                       previous: str | None = None) -> DataFrame:
     """Versions of each host's name, OS and tracking method across loads.
 
-    ``previous`` names a history table written by an earlier run; loads
-    after its newest one are merged into it."""
-    loads = load_order(_files(spark, folder), "qid")
+    Loads that arrived after those in the history table of ``store``, or in
+    the one at the path ``previous``, are merged into it."""
+    loads = delivery_places(_files(spark, folder).where(F.col("dialect") == "qid"))
     observations = ex.observed_versions(_qid(spark, folder), loads)
     store = store or new_store(spark, "history")
-    stored = spark.read.parquet(previous) if previous else None
-    history = ex.merge_history(stored, observations)
-    return persist(history, f"{store}/asset_history").drop("load_order")
+    return _merge_version(spark, store, "asset_history", previous, observations, ex.merge_history).drop("load_order")
 
 
 # --- inventory -----------------------------------------------------------
