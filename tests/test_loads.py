@@ -151,8 +151,9 @@ def test_reload_with_fewer_rows_then_none(spark):
     cols = "delivery_id bigint, line_no bigint, ip string"
     files = spark.createDataFrame([(1, "f.csv", None), (2, "f.csv", None), (3, "f.csv", None)],
                                   "delivery_id bigint, file_name string, scan_date timestamp_ntz")
-    findings = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "a")], cols).withColumn(
-        "run_date", F.lit(None).cast("timestamp_ntz"))
+    others = {c: F.lit("7") for c in (*QID.host_attributes, QID.vuln_key, *QID.vuln_attributes)}
+    findings = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "a")], cols).withColumns(
+        others | {"run_date": F.lit(None).cast("timestamp_ntz")})
     ledger = spark.createDataFrame([(7, "f.csv", RUN, None, "C", "FL", 10, None, None, None)],
                                    "load_id bigint, file_name string, run_date timestamp_ntz, scan_date timestamp_ntz, "
                                    "status string, load_status string, time_taken bigint, prev_run_date timestamp_ntz, "
@@ -164,6 +165,8 @@ def test_reload_with_fewer_rows_then_none(spark):
         assert row.load_id == 7 and row.prev_status == "C"
         assert ls.rows("raw_qid", findings.schema).count() == expected
         assert ls.rows("archive_qid", findings.schema).count() == expected
+        master = spark.read.parquet(f"{ls.root}/assets_qid/version={ls.current_attempts('version:assets_qid').first().attempt}")
+        assert sorted(r.ip for r in master.collect()) == ["a", "b", "c"]
 
 
 def test_dialects_share_one_ledger(spark, data_dir):
