@@ -193,25 +193,34 @@ def _rare_shingles(texts: DataFrame, rarity, similarity: float) -> DataFrame:
     return rows.select("shingle", "id", F.struct("rest", "total").alias("mark"))
 
 
+def _meeting(shingles: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of rare shingles that still hold several components, with
+    the ``largest`` of these and the member in which the shingle comes ``first``."""
+    labelled = shingles.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counts = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("mark.rest", "id")).alias("first"))
+    buckets = (counts.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.max("first").alias("first"), F.count(F.lit(1)).alias("components"))
+               .where("components > 1").select("shingle", F.col("top.component").alias("largest"), F.col("first.id").alias("first")))
+    return reliable_checkpoint(labelled.join(buckets, "shingle").withColumnRenamed("shingle", "bucket"))
+
+
 def _links(shared: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
     """``id`` and ``component`` of all texts that are similar to another one."""
     members = unsettled(shared, no_labels(shared))
     links = reliable_checkpoint(_similar(led_pairs(members, F.col("id") == F.col("top")), texts, rarity, similarity))
     labels = reliable_checkpoint(connected_components(links))
-    apart = unsettled(shared, labels).select("id", "component").distinct()
+    apart = unsettled(shared, labels).select("id").distinct()
     rest = reliable_checkpoint(texts.join(apart, "id"))
-    shingles = _rare_shingles(rest, rarity, similarity).join(apart, "id")
-    # The component with the most members in a bucket has been compared with
-    # itself; only members of others need to look for partners.
-    counts = shingles.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = (counts.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("components"))
-               .where("components > 1").select("shingle", F.col("top.component").alias("largest")))
-    meeting = reliable_checkpoint(shingles.join(largest, "shingle").select(F.col("shingle").alias("bucket"), "id", "mark", "component", "largest"))
+    shingles = reliable_checkpoint(_rare_shingles(rest, rarity, similarity))
     # From their first common shingle on, similar texts have enough weight left.
     share = similarity / (1 + similarity)
     near = lambda x, y: F.least(x["rest"], y["rest"]) >= share * (x["total"] + y["total"]) - 1e-2
-    more = _similar(led_pairs(meeting, F.col("component") != F.col("largest"), near), texts, rarity, similarity)
-    return reliable_checkpoint(connected_components(links.unionAll(reliable_checkpoint(more))))
+    # One leader for each shingle links most of what belongs together. Then all
+    # texts outside a shingle's largest component look for partners there.
+    for leads in (F.col("id") == F.col("first"), F.col("component") != F.col("largest")):
+        pairs = led_pairs(_meeting(shingles, labels), leads, near)
+        links = links.unionAll(reliable_checkpoint(_similar(pairs, texts, rarity, similarity)))
+        labels = reliable_checkpoint(connected_components(links))
+    return labels
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
