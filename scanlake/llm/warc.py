@@ -22,11 +22,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanlake.operators.joins import dimension_join
 from scanlake.operators.storage import persist
 
 # Payloads from this size on are stored once.
 MIN_SHARED_BYTES = 1000
-# Uncompressed bytes of records in one archive file, about.
+# Bytes of payloads in one archive file, about. Small archives have a file for
+# each shuffle partition, so that all executors write and read them.
 FILE_BYTES = 64 << 20
 # Captures in a block, at least, and blocks in the directory, at most. Blocks
 # grow beyond that, so the directory fits into every task.
@@ -56,13 +58,20 @@ def write_archive(pages: DataFrame, path: str, page: str = "page_id", url: str =
         pages[page].cast("string").alias("page"), pages[page].alias("number"), F.coalesce(pages[html], F.lit("")).alias("html"),
         F.regexp_replace(F.regexp_replace(F.coalesce(pages[url], F.lit("")), "\r", "%0D"), "\n", "%0A").alias("url"))
     rows = rows.withColumn("digest", F.sha1("html")).withColumn("bytes", F.octet_length("html"))
-    files = max(1, (rows.agg(F.sum("bytes")).first()[0] or 0) // FILE_BYTES)
-    latest = rows.where(F.col("bytes") >= MIN_SHARED_BYTES).groupBy("digest").agg(F.max("number").alias("latest"))
-    # Number the rows of each page and payload, so that only one is the response.
-    nth = F.row_number().over(Window.partitionBy("digest", "number").orderBy("url"))
-    rows = rows.withColumn("nth", nth).join(latest, "digest", "left")
-    shared = F.col("bytes") >= MIN_SHARED_BYTES
-    revisit = shared & ~(F.col("number").eqNullSafe(F.col("latest")) & (F.col("nth") == 1))
+    # Only payloads that come up again need a decision, so the pages themselves
+    # are shuffled once, into the order of the archive.
+    again = (rows.where(F.col("bytes") >= MIN_SHARED_BYTES).groupBy("digest")
+             .agg(F.max(F.struct("number", "url")).alias("latest"), F.count(F.lit(1)).alias("captures"))
+             .where("captures > 1").select("digest", "latest"))
+    total = rows.agg(F.sum("bytes")).first()[0] or 0
+    files = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // FILE_BYTES)
+    rows = dimension_join(rows.withColumn("key", url_key(F.col("url"))), again, "digest", "left", materialize=True)
+    rows = rows.repartitionByRange(int(files), "key", "page")
+    # Number the rows that repeat page, URL and payload: only one is the response.
+    nth = F.row_number().over(Window.partitionBy("key", "page", "url", "digest").orderBy("number"))
+    best = F.struct("number", "url").eqNullSafe(F.col("latest")) & (nth == 1)
+    rows = rows.withColumn("revisit", F.col("latest").isNotNull() & ~best)
+    revisit = F.col("revisit")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(RECORD_END))
     block = F.when(revisit, http).otherwise(F.concat(http, F.col("html")))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -72,13 +81,12 @@ def write_archive(pages: DataFrame, path: str, page: str = "page_id", url: str =
         field("WARC-Record-ID", name(F.col("page"))), field("WARC-Target-URI", F.col("url")),
         field("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
-        F.when(revisit, F.concat(field("WARC-Profile", F.lit(REVISIT_PROFILE)), field("WARC-Refers-To", name(F.col("latest"))))).otherwise(F.lit("")),
+        F.when(revisit, F.concat(field("WARC-Profile", F.lit(REVISIT_PROFILE)), field("WARC-Refers-To", name(F.col("latest.number"))))).otherwise(F.lit("")),
         field("Content-Type", F.lit("application/http;msgtype=response")), field("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block)
     # Spark's text writer ends each row with the record separator; commits and
     # retries of tasks are its own.
-    (rows.select(url_key(F.col("url")).alias("key"), "page", record.alias("value"))
-     .repartitionByRange(int(files), "key", "page").sortWithinPartitions("key", "page").select("value")
+    (rows.select("key", "page", record.alias("value")).sortWithinPartitions("key", "page").select("value")
      .write.option("lineSep", RECORD_END).text(path))
 
 
