@@ -77,7 +77,7 @@ def is_ipv4(c: str | Column) -> Column:
     """Four dot-separated numbers 0-255 (the cell as given, not trimmed)."""
     c = col_(c)
     parts = F.split(c, r"\.")
-    in_range = F.forall(parts, lambda p: p.cast("int") <= 255)
+    in_range = F.forall(parts, lambda p: p.try_cast("int") <= 255)
     return F.coalesce(c.rlike(IPV4) & in_range, F.lit(False))
 
 

@@ -289,9 +289,8 @@ def inventory_rollup(spark: SparkSession, folder: str, store: str | None = None)
     lines = inv.tree_lines(_inventory(spark, folder))
     store = store or new_store(spark, "inventory")
     stored = persist(lines, f"{store}/tree_lines")
-    # The sort runs in parallel; coalescing after it concatenates the sorted
-    # ranges in order into the single writer of the one text file.
-    stored.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(
+    # One text file has one writer, which also sorts its lines.
+    stored.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(
         f"{store}/inventory_tree")
     return stored
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from scanlake.operators import inventory as inv
 from scanlake.plans import reports
 
@@ -38,3 +40,9 @@ def test_shared_sid_and_shared_host_are_kept(spark):
     assert tree == {"dev": [("h1", ["a"])], "prod": [("h1", ["b", "b", "db"]), ("h2", ["db"])]}
     lines = [r.line for r in sorted(inv.tree_lines(df).collect(), key=lambda r: r.line_no)]
     assert lines == render([tuple(r) for r in df.collect()])
+
+
+def test_rollup_writes_the_lines_in_order(spark, tmp_path):
+    lines = reports.inventory_rollup(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01", store=str(tmp_path)).orderBy("line_no").collect()
+    written = "".join(p.read_text() for p in tmp_path.glob("inventory_tree/part-*"))
+    assert written == "".join(f"{r.line}\n" for r in lines)
