@@ -38,11 +38,18 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD_END = "\r\n\r\n"
 
 
+def one_line(url: Column) -> Column:
+    """A URL with its line breaks percent-encoded; null as an empty one."""
+    return F.regexp_replace(F.regexp_replace(F.coalesce(url, F.lit("")), "\r", "%0D"), "\n", "%0A")
+
+
 def url_key(url: Column) -> Column:
-    """``http://www.example.com/a`` as ``com,example,www)/a``; null as an empty key."""
-    found = lambda group: F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?([^/?#]*)(.*)$", group)
+    """``http://www.example.com/a`` as ``com,example,www)/a``; null as an empty
+    key. Line breaks are encoded as in the archive, so such URLs are found too."""
+    url = one_line(url)
+    found = lambda group: F.regexp_extract(url, r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?([^/?#]*)(.*)$", group)
     host = F.array_join(F.reverse(F.split(F.lower(found(1)), r"\.")), ",")
-    return F.when(F.coalesce(url, F.lit("")) == "", F.lit("")).otherwise(F.concat(host, F.lit(")"), found(2)))
+    return F.when(url == "", F.lit("")).otherwise(F.concat(host, F.lit(")"), found(2)))
 
 
 def write_archive(pages: DataFrame, path: str, page: str = "page_id", url: str = "url", html: str = "html") -> None:
@@ -56,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, page: str = "page_id", url: str =
     """
     rows = pages.select(
         pages[page].cast("string").alias("page"), pages[page].alias("number"), F.coalesce(pages[html], F.lit("")).alias("html"),
-        F.regexp_replace(F.regexp_replace(F.coalesce(pages[url], F.lit("")), "\r", "%0D"), "\n", "%0A").alias("url"))
+        one_line(pages[url]).alias("url"))
     rows = rows.withColumn("digest", F.sha1("html")).withColumn("bytes", F.octet_length("html"))
     # Only payloads that come up again need a decision, so the pages themselves
     # are shuffled once, into the order of the archive.
