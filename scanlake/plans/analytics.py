@@ -109,10 +109,10 @@ def upsert_lookup(spark: SparkSession, folder: str, store: str | None = None) ->
             .withColumn("load_order", F.coalesce("load_order", F.lit(1 << 62))))
     items = lk.first_value(rows, F.col("ip"), "dns", [], F.struct("load_order", "line_no"), "ip", "dns")
     items = items.select("ip", nan_text("dns").alias("hostname"))
-    directory = t.read_table(spark, folder, t.HOST_DIRECTORY)
+    directory = t.read_table(spark, folder, t.HOST_DIRECTORY).select("ip", "hostname")
     ls = LoadStore(spark, store or new_store(spark, "host-store"))
     schema = lk.upsert(directory, items, "ip", "hostname").schema
-    stored = ls.version("host_directory", schema).select(*directory.columns)
+    stored = ls.version("host_directory", schema).select("ip", "hostname")
     ls.write_version("host_directory", lk.upsert(directory if stored.isEmpty() else stored, items, "ip", "hostname"), new_attempt())
     return ls.version("host_directory", schema)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scanlake.operators.graph import connected_components
 from scanlake.operators.loadstore import LoadStore
 from scanlake.plans import loads as ld
-from scanlake.plans import reports
+from scanlake.plans import analytics, reports
 from scanlake.sources.dialects import QID
 
 RUN = dt.datetime(2026, 6, 1)
@@ -89,3 +89,14 @@ def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame(list(zip(names, names[1:], strict=False)), "a long, b long")
     found = connected_components(links).collect()
     assert len(found) == 400 and {r.component for r in found} == {0}
+
+
+def test_host_store_keeps_its_names_between_runs(spark, halves, tmp_path):
+    store = str(tmp_path / "hosts")
+    for half in halves:
+        spark.createDataFrame([("10.9.9.9", "retired", RUN)], "ip string, hostname string, updated_at timestamp_ntz").write.parquet(
+            f"{half}/host_directory.parquet")
+    first = {r.ip: r.hostname for r in analytics.upsert_lookup(spark, halves[0], store).collect()}
+    second = {r.ip: (r.hostname, r.updated) for r in analytics.upsert_lookup(spark, halves[1], store).collect()}
+    assert set(first) <= set(second) and second["10.9.9.9"] == ("retired", False)
+    assert all(name == first[ip] for ip, (name, updated) in second.items() if not updated)
