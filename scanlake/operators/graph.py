@@ -5,8 +5,8 @@ neighbours to its smallest one, then links its smaller neighbours to the
 smallest. Each pair of steps about halves the way to the component's smallest
 vertex, so long chains take a logarithmic number of rounds, and in the end
 every vertex has one edge to that vertex. Minima are taken before the joins,
-and Spark splits the joins' skewed keys at run time. Rounds are checkpointed in
-the shared folder.
+and Spark splits the joins' skewed keys at run time. Each round is written to
+the shared folder and deleted once the next one is there.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.operators.storage import reliable_checkpoint
+from scanlake.operators.storage import discard, keep, reliable_checkpoint
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -39,10 +39,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component``, the smallest vertex it is connected to, for every vertex
     that has an edge to another one."""
     a, b = (F.col(c) for c in edges.columns)
-    current = reliable_checkpoint(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    current = keep(edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
     before, after = None, _fingerprint(current)
     while before != after:
-        current = reliable_checkpoint(_small_star(_large_star(current)))
+        last, current = current, keep(_small_star(_large_star(current)))
+        discard(last)
         before, after = after, _fingerprint(current)
     roots = current.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return current.select(F.col("u").alias("id"), F.col("v").alias("component")).unionAll(roots)

@@ -11,10 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders of the tables that ``keep`` wrote in this run.
+_kept: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; set it when unset."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -50,3 +55,26 @@ def persist(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def keep(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as an intermediate table and read it back, cutting its
+    lineage. :func:`discard` deletes the table when nothing reads it any more."""
+    path = new_store(df.sparkSession, name)
+    table = persist(df, path)
+    _kept[table] = path
+    return table
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Delete intermediate tables returned by :func:`keep`; others are left alone."""
+    for table in tables:
+        path = None if table is None else _kept.pop(table, None)
+        if path:
+            delete_folder(table.sparkSession, path)
