@@ -18,6 +18,9 @@ SLICE_BYTES = 1 << 18
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# A to Z in lower case, all other bytes as they are.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -61,18 +64,24 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, in order, and the row it stands in."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    inside = ~IS_SPACE[data]
-    bounds = offsets[(offsets > 0) & (offsets < len(data))]
+def word_spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of ``inside`` bytes within a text, in order."""
+    if not len(inside):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    bounds = offsets[(offsets > 0) & (offsets < len(inside))]
     before = np.concatenate([[False], inside[:-1]])
     before[bounds] = False
     starts = np.flatnonzero(inside & ~before)
     after = np.concatenate([inside[1:], [False]])
     after[bounds - 1] = False
-    ends = np.flatnonzero(inside & ~after) + 1
+    return starts, np.flatnonzero(inside & ~after) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, in order, and the row it stands in."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    starts, ends = word_spans(~IS_SPACE[data], offsets)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
