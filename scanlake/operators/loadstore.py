@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from scanlake.operators import ledger as lg
 from scanlake.operators.joins import dimension_join
+from scanlake.operators.storage import delete_folder
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -57,6 +58,7 @@ class LoadStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()  # attempts of this run
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -108,6 +110,7 @@ class LoadStore:
         ``rows`` carries load_id; loads in ``load_ids`` without rows become
         empty. Rows are written before the commit, so readers never see a
         half-written load."""
+        self._written.add(attempt)
         (rows.withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("load_id", "attempt").parquet(self.path(table)))
         self._commit(table, load_ids, attempt)
@@ -116,6 +119,18 @@ class LoadStore:
         """Hide every row of the given loads."""
         self._commit(table, load_ids, None)
 
+    def obsolete(self, table: str) -> DataFrame:
+        """Stored attempts (load_id, attempt) that no reader sees any more."""
+        stored = self._read(table, T.StructType([T.StructField("load_id", T.LongType()), T.StructField("attempt", T.StringType())]))
+        return stored.distinct().join(self.current_attempts(table), ["load_id", "attempt"], "left_anti")
+
+    def delete_obsolete(self, table: str) -> None:
+        """Delete the files of obsolete attempts that this run wrote. Those of
+        earlier runs stay until the store's owner removes the folders that
+        :meth:`obsolete` names."""
+        for r in self.obsolete(table).where(F.col("attempt").isin(list(self._written))).toLocalIterator():
+            delete_folder(self.spark, self.path(table, f"load_id={r.load_id}", f"attempt={r.attempt}"))
+
     def current_attempts(self, table: str) -> DataFrame:
         commits = self._read("commits", COMMIT_SCHEMA).where(F.col("table") == table)
         latest = commits.groupBy("load_id").agg(F.max_by("attempt", "committed").alias("attempt"))

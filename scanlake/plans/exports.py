@@ -125,22 +125,20 @@ INGEST_FIELDS = {"qid": ("ip", "qid", "severity"),
                  "r7": ("assetipaddress", "rapidid", "vulnerabilityseveritylevel")}
 
 
-def ingest(recs: DataFrame) -> DataFrame:
-    """Typed findings of both dialects from parsed records: file_id,
-    record_no, dialect, ip, key, severity, valid and reason, plus every
-    dialect column (null where the file lacks it)."""
-    typed = et.typed_rows(recs, tuple(dict.fromkeys(QID_COLUMNS + R7_COLUMNS)))
+def checked_rows(export_files: DataFrame) -> DataFrame:
+    """Findings of both dialects from the text of export files: file_id,
+    record_no, dialect and every dialect column as written (null where the file
+    lacks it), with the address, key and severity to use (``use_ip``,
+    ``use_key``, ``use_severity``), ``valid`` and the ``reason`` if it is not."""
+    typed = et.typed_rows(export_files, tuple(dict.fromkeys(QID_COLUMNS + R7_COLUMNS)))
 
     def pick(i):
-        return F.when(F.col("dialect") == "qid", F.col(INGEST_FIELDS["qid"][i])).otherwise(
-            F.col(INGEST_FIELDS["r7"][i]))
-
-    ip = F.when(~is_missing(pick(0)), F.trim(pick(0)))
-    key = F.when(~is_missing(pick(1)), F.trim(pick(1)))
-    sev_txt = F.when(~is_missing(pick(2)), F.trim(pick(2)))
-    out = typed.withColumns({"ip": ip, "key": key, "severity": sev_txt.try_cast("int")})
-    key_ok = F.col("key").isNotNull() & ((F.col("dialect") != "qid") | digits_bigint(F.col("key")).isNotNull())
-    ip_ok = F.coalesce(is_ipv4(F.col("ip")), F.lit(False))
+        cell = F.when(F.col("dialect") == "qid", F.col(INGEST_FIELDS["qid"][i])).otherwise(F.col(INGEST_FIELDS["r7"][i]))
+        return F.when(~is_missing(cell), F.trim(cell))
+
+    out = typed.withColumns({"use_ip": pick(0), "use_key": pick(1), "use_severity": pick(2).try_cast("int")})
+    key_ok = F.col("use_key").isNotNull() & ((F.col("dialect") != "qid") | digits_bigint(F.col("use_key")).isNotNull())
+    ip_ok = F.coalesce(is_ipv4(F.col("use_ip")), F.lit(False))
     reason = F.when(~ip_ok, F.lit("bad_ip")).when(~key_ok, F.lit("missing_key"))
     return out.withColumns({"valid": ip_ok & key_ok, "reason": reason})
 
@@ -148,7 +146,8 @@ def ingest(recs: DataFrame) -> DataFrame:
 def ingest_export_files(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Parse raw exports of both dialects into typed findings; write valid
     rows per dialect and invalid records to a quarantine with the reason."""
-    rows = ingest(et.records(_exports(spark, folder)))
+    rows = checked_rows(_exports(spark, folder)).drop("ip", "severity").withColumnsRenamed(
+        {"use_ip": "ip", "use_key": "key", "use_severity": "severity"})
     store = store or new_store(spark, "ingest")
     rows = persist(rows, f"{store}/parsed")
     typing = {"qid": typed_qid, "r7": typed_r7}
@@ -160,5 +159,3 @@ def ingest_export_files(spark: SparkSession, folder: str, store: str | None = No
     rows.where(~F.col("valid")).select("file_id", "record_no", "dialect", "reason").write.mode(
         "errorifexists").parquet(f"{store}/quarantine")
     return rows.select("file_id", "record_no", "ip", "key", "severity", "valid")
-
-

@@ -75,7 +75,7 @@ def plan_admissions(deliveries: DataFrame, ledger: DataFrame, top: int | None =
             .drop("_nth", "_new_id", "entries", "entry_status", "entry_load_id"))
 
 
-def _stage_events(plan: DataFrame, stage: str, run_date, time_taken=None, base: int = 0) -> DataFrame:
+def stage_events(plan: DataFrame, stage: str, run_date, time_taken=None, base: int = 0) -> DataFrame:
     idx = {"admit": 0, "raw": 1, "archive": 2, "complete": 3}[stage]
     first, again = lg.FIRST_LOAD_STAGES[idx], lg.RELOAD_STAGES[idx]
     is_first = F.col("decision") == lg.INSERTED
@@ -134,23 +134,23 @@ def incremental_load(store: LoadStore, files: DataFrame, findings: DataFrame, di
             .drop("_rows"))
     plan = persist(plan, store.path("runs", attempt, "plan"))
     base = store.next_seq()
-    store.add_events(_stage_events(plan, "admit", run_date, base=base))
+    store.add_events(stage_events(plan, "admit", run_date, base=base))
 
     loaded = plan.where("loads").select("delivery_id", "load_order", "load_id", "scan_date")
     winners = (loaded.groupBy("load_id").agg(F.max_by("delivery_id", "load_order").alias("delivery_id")))
     load_ids = winners.select("load_id")
     rows = dimension_join(findings, winners, "delivery_id").withColumn("run_date", run_date)
     store.write_loads(raw_table(dialect), rows, load_ids, attempt)
-    store.add_events(_stage_events(plan, "raw", run_date, base=base))
+    store.add_events(stage_events(plan, "raw", run_date, base=base))
 
     raw_now = store.attempt_rows(raw_table(dialect), rows.drop("load_id").schema, attempt)
     store.write_loads(archive_table(dialect), raw_now, load_ids, attempt)
-    store.add_events(_stage_events(plan, "archive", run_date, base=base))
+    store.add_events(stage_events(plan, "archive", run_date, base=base))
 
     loaded_findings = dimension_join(findings, loaded.select("delivery_id"), "delivery_id", "left_semi")
     refresh_masters(store, loaded_findings, loaded, dialect, attempt)
     elapsed = int(time.monotonic() - started)
-    store.add_events(_stage_events(plan, "complete", run_date, seconds_to_hhmmss_number(F.lit(elapsed)), base))
+    store.add_events(stage_events(plan, "complete", run_date, seconds_to_hhmmss_number(F.lit(elapsed)), base))
     return plan.select("delivery_id", "file_name", "decision", "load_id", "rows_loaded")
 
 
@@ -371,7 +371,7 @@ def snapshot_load(spark: SparkSession, folder: str, run_time: dt.datetime | None
     run_date = run_clock(run_time)
     base = ls.next_seq()
     for stage in ("admit", "raw", "archive", "complete"):
-        ls.add_events(_stage_events(plan, stage, run_date, base=base))
+        ls.add_events(stage_events(plan, stage, run_date, base=base))
     loads = loaded.select("delivery_id", "load_order", "load_id", "scan_date",
                           F.lit(True).alias("is_last"))
     findings = _findings(spark, folder, QID)

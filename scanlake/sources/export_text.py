@@ -1,22 +1,17 @@
 """CSV text of raw export files, parsed into records with Spark expressions.
 
-Each file's text is split into lines. A line ends a record when the number
-of double quotes up to and including it is even (a quoted field that spans
-lines keeps the count odd). That running parity and the record number are
-block prefix sums over line positions, so no task has to hold a whole file
-beyond the cell it arrives in. Lines of a record are joined back with the
-original line breaks, and fields are split by a regular expression that
-understands quoting with doubled quotes.
+A file's text is one cell, and everything happens within its row: a regular
+expression cuts it into records (a line end inside quotes ends none), another
+cuts records into fields, and the header becomes an array beside the records.
+No step moves data between tasks, so files are parsed where they are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.cells import CSV_NULL_TOKENS
-from scanlake.operators.joins import dimension_join
-from scanlake.operators.ordering import prefix_sum, rank_by_integer
 from scanlake.sources.dialects import QID_COLUMNS, R7_COLUMNS
 
 # A first line starting with this text is a report banner, not the header.
@@ -27,6 +22,9 @@ BANNER_PREFIX = "Scan Report"
 # no match is empty (an empty match would let the matcher skip a comma).
 FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
+# One record with its line end. A quote without an end runs to the end of the text.
+RECORD = r'((?:[^"\n]++|"[^"]*+"?+)*+)(?:\n|\z)'
+
 
 def has_banner(content: str | Column) -> Column:
     c = F.col(content) if isinstance(content, str) else content
@@ -46,49 +44,36 @@ def split_fields(record: str | Column) -> Column:
     return F.when(r != "", F.transform(fields, unquote)).otherwise(F.array().cast("array<string>"))
 
 
+def record_texts(export_files: DataFrame) -> DataFrame:
+    """One row per file: file_id, file_name, dialect, banner (it has a banner
+    line), texts (its non-blank records as written, without line ends) and
+    header (the unquoted fields of the first)."""
+    banner = has_banner("content")
+    first_end = F.locate("\n", F.col("content"))
+    after_banner = F.when(first_end > 0, F.substring("content", first_end + 1, F.length("content"))).otherwise("")
+    texts = F.transform(F.regexp_extract_all(F.when(banner, after_banner).otherwise(F.col("content")), F.lit(RECORD), 1),
+                        lambda r: F.regexp_replace(r, "\r$", ""))
+    files = export_files.select("file_id", "file_name", "dialect", banner.alias("banner"), F.filter(texts, lambda r: r != "").alias("texts"))
+    return files.withColumn("header", split_fields(F.get("texts", F.lit(0))))
+
+
 def records(export_files: DataFrame) -> DataFrame:
     """One row per non-blank CSV record of every file.
 
-    Returns file_id, file_name, dialect, banner (file has a banner line),
-    record_no (0 for the header, data from 1), text (the record as written,
-    without its line end) and fields (unquoted field texts).
+    Returns file_id, file_name, dialect, banner and header as in
+    :func:`record_texts`, record_no (0 for the header, data from 1), text and
+    fields (unquoted field texts).
     """
-    files = export_files.select("file_id", "file_name", "dialect", "content",
-                                has_banner("content").alias("banner"))
-    lines = files.select("file_id", "banner", F.posexplode(F.split("content", "\n")).alias("line_pos", "line"))
-    is_banner_line = F.col("banner") & (F.col("line_pos") == 0)
-    quotes = F.when(is_banner_line, F.lit(0)).otherwise(
-        F.pmod(F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))), F.lit(2)))
-    lines = lines.withColumn("q", quotes.cast("bigint"))
-    lines = prefix_sum(lines, ["file_id"], "line_pos", "q", "q_before", materialize=True)
-    lines = lines.withColumn("ends", (F.pmod(F.col("q_before") + F.col("q"), F.lit(2)) == 0).cast("bigint"))
-    lines = prefix_sum(lines, ["file_id"], "line_pos", "ends", "rec", materialize=True)
-    grouped = lines.groupBy("file_id", "rec").agg(
-        F.min("line_pos").alias("first_pos"), F.first("banner").alias("banner"),
-        F.sort_array(F.collect_list(F.struct("line_pos", "line"))).alias("parts"))
-    text = F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["line"]), "\n"), "\r$", "")
-    recs = (grouped.withColumn("text", text)
-            .where(~(F.col("banner") & (F.col("first_pos") == 0)) & (F.col("text") != ""))
-            .drop("parts"))
-    ranked = rank_by_integer(recs, ["file_id"], "rec", "_n", materialize=True)
-    return (dimension_join(ranked, files.select("file_id", "file_name", "dialect"), "file_id")
-            .select("file_id", "file_name", "dialect", "banner",
-                    (F.col("_n") - 1).cast("bigint").alias("record_no"), "text",
-                    split_fields("text").alias("fields")))
-
-
-def headers(recs: DataFrame) -> DataFrame:
-    """The header record of each file: file_id and header (array of names)."""
-    return recs.where(F.col("record_no") == 0).select("file_id", F.col("fields").alias("header"))
+    files = record_texts(export_files)
+    return (files.select("file_id", "file_name", "dialect", "banner", "header", F.posexplode("texts").alias("record_no", "text"))
+            .withColumns({"record_no": F.col("record_no").cast("bigint"), "fields": split_fields("text")}))
 
 
 def cells(recs: DataFrame) -> DataFrame:
     """One row per data record and header column: file_id, record_no, column,
     value (null when empty or a missing-value token; short records padded)."""
-    data = recs.where(F.col("record_no") > 0).select("file_id", "record_no", "fields")
-    joined = dimension_join(data, headers(recs), "file_id", wide=True, materialize=True)
     pairs = F.transform("header", lambda h, i: F.struct(h.alias("column"), F.get(F.col("fields"), i).alias("value")))
-    out = joined.select("file_id", "record_no", F.inline(pairs))
+    out = recs.where(F.col("record_no") > 0).select("file_id", "record_no", F.inline(pairs))
     return out.withColumn("value", F.when(~F.col("value").isin(*CSV_NULL_TOKENS), F.col("value")))
 
 
@@ -101,25 +86,28 @@ def canonical(header: Column, dialect: Column) -> Column:
     return F.when(known, cand)
 
 
-def header_map(recs: DataFrame) -> DataFrame:
-    """Per file and header position: header as written and canonical name.
+def canonical_names(header: Column, dialect: Column) -> Column:
+    """Canonical name of each header position; a name taken by an earlier
+    position is not given again."""
+    names = F.transform(header, lambda h: canonical(h, dialect))
+    return F.transform(names, lambda n, i: F.when(F.array_position(names, n) == i + 1, n))
+
 
-    A canonical name taken by an earlier position is not given again."""
-    hdr = recs.where(F.col("record_no") == 0).select(
-        "file_id", "dialect", F.posexplode("fields").alias("pos", "header"))
-    hdr = hdr.withColumn("canonical", canonical(F.col("header"), F.col("dialect")))
-    w = Window.partitionBy("file_id", "canonical").orderBy("pos")
-    return hdr.withColumn("canonical", F.when(F.row_number().over(w) == 1, F.col("canonical"))).select(
-        "file_id", (F.col("pos") + 1).cast("int").alias("position"), "header", "canonical")
+def header_map(recs: DataFrame) -> DataFrame:
+    """Per file and header position: header as written and canonical name."""
+    names = F.arrays_zip("header", canonical_names(F.col("header"), F.col("dialect")).alias("canonical"))
+    return (recs.where(F.col("record_no") == 0).select("file_id", F.posexplode(names).alias("pos", "name"))
+            .select("file_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("name.header"), F.col("name.canonical")))
 
 
-def typed_rows(recs: DataFrame, columns: tuple) -> DataFrame:
+def typed_rows(export_files: DataFrame, columns: tuple) -> DataFrame:
     """Data records as rows of the dialect's columns, matched by header name
-    (columns the file lacks are null). Keeps file_id and record_no."""
-    names = (header_map(recs).where(F.col("canonical").isNotNull())
-             .groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("canonical", F.col("position") - 1)))
-                                     .alias("idx")))
-    data = dimension_join(recs.where(F.col("record_no") > 0).select("file_id", "record_no", "dialect", "fields"),
-                          names, "file_id", wide=True, materialize=True)
-    return data.select("file_id", "record_no", "dialect",
-                       *[F.get(F.col("fields"), F.try_element_at("idx", F.lit(c))).alias(c) for c in columns])
+    (columns the file lacks are null), with file_id, record_no and dialect."""
+    names = canonical_names(F.col("header"), F.col("dialect"))
+    files = record_texts(export_files).withColumn("names", names)
+    # Where each column stands in a record, from 1, found once for each file.
+    places = F.transform(F.array(*map(F.lit, columns)), lambda c: F.coalesce(F.array_position("names", c), F.lit(0)).cast("int"))
+    data = (files.withColumn("places", places).select("file_id", "dialect", "places", F.posexplode("texts").alias("record_no", "text"))
+            .where("record_no > 0").withColumn("fields", split_fields("text")))
+    return data.select("file_id", F.col("record_no").cast("bigint").alias("record_no"), "dialect",
+                       *[F.get("fields", F.get("places", F.lit(i)) - 1).alias(c) for i, c in enumerate(columns)])

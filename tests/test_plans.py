@@ -25,6 +25,11 @@ def test_no_python_and_no_cartesian(spark, sf0001, job):
         assert bad not in text, f"{job.__name__} plans {bad}"
 
 
+@pytest.mark.parametrize("job", [exports.csv_scan, exports.csv_scan_skip_banner, exports.scan_spaced_headers], ids=lambda j: j.__name__)
+def test_export_text_is_parsed_where_it_is_read(spark, sf0001, job):
+    assert "Exchange" not in plan_text(job(spark, sf0001))
+
+
 def test_point_lookup_is_pushed_to_parquet(spark, sf0001):
     text = plan_text(reports.host_point_lookup(spark, sf0001))
     assert "PushedFilters: [IsNotNull(ip), EqualTo(ip,172.16.0.10)]" in text
