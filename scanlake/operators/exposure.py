@@ -25,6 +25,35 @@ def finding_key(findings: DataFrame) -> DataFrame:
         .withColumnsRenamed({"_ip": "ip", "_qid": "qid", "_port": "port", "_protocol": "protocol"}))
 
 
+def delivery_states(findings: DataFrame, columns: list[str]) -> DataFrame:
+    """Per finding key and delivery, ``columns`` of the row on its largest line
+    as the struct ``state``, with that ``line_no``."""
+    return (finding_key(findings).groupBy(*FINDING_KEY, "delivery_id")
+            .agg(F.max_by(F.struct(*columns), "line_no").alias("state"), F.max("line_no").alias("line_no")))
+
+
+def latest_states(findings: DataFrame, places: DataFrame, columns: list[str]) -> DataFrame:
+    """Per finding key, ``columns`` of the row that decides its state: the one on
+    the largest line in the latest delivery by ``scan_order`` of ``places``."""
+    placed = dimension_join(delivery_states(findings, columns), places.select("delivery_id", "scan_order"), "delivery_id")
+    return (placed.groupBy(*FINDING_KEY).agg(F.max_by("state", F.struct("scan_order", "line_no")).alias("state"))
+            .select(*FINDING_KEY, "state.*"))
+
+
+def monthly_changes(states: DataFrame) -> DataFrame:
+    """Finding keys opened and closed by month and severity.
+
+    ``states``: finding key, month, and ``open_as``, the severity it is open
+    with at the month's end (0 for none, null if it is not open). A key has a row
+    only for months whose scans report it; between them its state stays."""
+    before = F.lag("open_as").over(Window.partitionBy(*FINDING_KEY).orderBy("month"))
+    moved = states.withColumn("before", before).where(~F.col("open_as").eqNullSafe(F.col("before")))
+    events = F.array(F.struct(F.col("open_as").alias("severity"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+                     F.struct(F.col("before").alias("severity"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))
+    return (moved.select("month", F.inline(events)).where("severity is not null")
+            .groupBy("month", "severity").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")))
+
+
 def exposure_candidates(findings: DataFrame, scans: DataFrame) -> DataFrame:
     """Per finding key and delivery, the state on its largest line, ordered by
     the delivery's scan order. Pre-aggregated, so copies and hot hosts are

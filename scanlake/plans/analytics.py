@@ -65,11 +65,8 @@ def approx_finding_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted category of every vulnerability text, with its split.
-
-    The model learns from the train split; accuracy on the test split is the
-    mean of ``correct`` there."""
-    return classifier.train_and_predict(classifier.labelled_texts(_qid(spark, folder)))
+    """A category for every vulnerability article that has none, learned from the others."""
+    return classifier.predict_missing(t.read_table(spark, folder, t.VULN_ARTICLES))
 
 
 # Default question for sql_source: findings delivered under each ledger entry.

@@ -160,3 +160,19 @@ def late_deliveries(spark: SparkSession, folder: str, max_lag_hours: float = 24.
     return (late.join(overtaken, "delivery_id", "left")
             .select("delivery_id", "file_name", "lag_hours",
                     F.coalesce("overtaken", F.lit(0)).cast("bigint").alias("overtaken")))
+
+
+# What a load passes on its way, by the states its events name, and the stages between.
+POINTS = {"admitted": ("LS", "RS"), "loaded": ("LE", "RE"), "archived": ("AE",), "completed": ("FL",)}
+STAGES = (("load", "admitted", "loaded"), ("archive", "loaded", "archived"), ("masters", "archived", "completed"))
+
+
+def delivery_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Start, end and seconds of each stage of every load attempt, from the
+    earliest event of each point. A stage without an end is still running or
+    was stopped."""
+    firsts = t.read_table(spark, folder, t.LOAD_EVENTS).groupBy("load_id", "attempt").agg(
+        *(F.min(F.when(F.col("load_status").isin(*codes), F.col("logged_at"))).alias(point) for point, codes in POINTS.items()))
+    stages = F.array(*(F.struct(F.lit(name).alias("stage"), F.col(a).alias("started_at"), F.col(b).alias("ended_at")) for name, a, b in STAGES))
+    return (firsts.select("load_id", "attempt", F.inline(stages)).where("started_at is not null")
+            .withColumn("seconds", seconds_between(F.col("ended_at"), F.col("started_at"))))

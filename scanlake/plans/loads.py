@@ -64,15 +64,16 @@ def plan_admissions(deliveries: DataFrame, ledger: DataFrame, top: int | None =
     judged = judged.withColumn(
         "decision", F.when(fresh & (F.col("_nth") == 1), F.lit(lg.INSERTED))
         .when(fresh, F.lit(lg.RELOADING)).otherwise(lg.decision(F.col("entries"), F.col("entry_status"))))
-    # A new name's id is the largest id plus the load order of its first
-    # delivery: unique, above every existing id, and free of another sort.
-    first_order = F.min(F.when(F.col("_nth") == 1, F.col("load_order"))).over(Window.partitionBy("file_name"))
-    return (judged.withColumn("_new_id", F.lit(top) + first_order)
+    # New names are numbered on from the largest id in the order of their first
+    # deliveries, so several runs give the same ids as one.
+    judged = prefix_sum(judged.withColumn("_starts", (F.col("decision") == lg.INSERTED).cast("bigint")), [], "load_order", "_starts", "_before")
+    first = F.min(F.when(F.col("_starts") == 1, F.col("_before"))).over(Window.partitionBy("file_name"))
+    return (judged.withColumn("_new_id", F.lit(top + 1) + first)
             .withColumn("load_id", F.when(fresh, F.col("_new_id"))
                         .when(F.col("decision") == lg.RELOADING, F.col("entry_load_id")).cast("bigint"))
             .withColumn("loads", lg.loads(F.col("decision")))
             .withColumn("load_id", F.when(F.col("loads"), F.col("load_id")))
-            .drop("_nth", "_new_id", "entries", "entry_status", "entry_load_id"))
+            .drop("_nth", "_starts", "_before", "_new_id", "entries", "entry_status", "entry_load_id"))
 
 
 def stage_events(plan: DataFrame, stage: str, run_date, time_taken=None, base: int = 0) -> DataFrame:

@@ -16,6 +16,8 @@ LOAD_LEDGER = "load_ledger"
 INVENTORY = "inventory"
 HOST_DIRECTORY = "host_directory"
 EXPORT_FILES = "export_files"
+LOAD_EVENTS = "load_events"
+VULN_ARTICLES = "vuln_articles"
 
 LANDING_TABLES = (SCAN_FILES, QID_FINDINGS, R7_FINDINGS, LOAD_LEDGER, INVENTORY,
                   HOST_DIRECTORY, EXPORT_FILES)

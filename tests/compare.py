@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("scan_files", "qid_findings", "r7_findings", "load_ledger", "inventory", "host_directory", "export_files")
+TABLES = ("scan_files", "qid_findings", "r7_findings", "load_ledger", "inventory", "host_directory", "export_files",
+          "load_events", "vuln_articles")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
