@@ -1,57 +1,46 @@
-"""A text classifier for the scanner's category label of a vulnerability.
+"""Categories for vulnerability articles, learned from those that have one.
 
-Features are hashed term frequencies of the title, threat and solution text,
-weighted by inverse document frequency; a multinomial logistic regression
-learns the category. Each distinct vulnerability text counts once, and the
-train/test split is by a hash of the vulnerability id so no id is on both
-sides.
+The words that occur in title, threat and solution are weighed by a complement
+naive Bayes model: a word speaks against all categories whose articles lack it. The
+model reads the examples once, copes with categories of very different sizes, and a
+few wrong labels hardly move its counts.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.cells import digits_bigint
-
 TEXT_COLUMNS = ("title", "threat", "solution")
-
-
-def labelled_texts(findings: DataFrame) -> DataFrame:
-    """Distinct (qid, text, category) of findings with an id and a category."""
-    text = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in TEXT_COLUMNS])
-    return (findings.select(digits_bigint("qid").alias("qid"), text.alias("text"), F.col("category"))
-            .where(F.col("qid").isNotNull() & F.col("category").isNotNull() & (F.trim("category") != ""))
-            .distinct())
-
-
-def split(texts: DataFrame, test_percent: int = 20) -> DataFrame:
-    """Deterministic split by a hash of the id: split is 'train' or 'test'."""
-    bucket = F.pmod(F.xxhash64("qid"), F.lit(100))
-    return texts.withColumn("split", F.when(bucket < test_percent, "test").otherwise("train"))
-
-
-def build_model(num_features: int = 1 << 14, max_iter: int = 50) -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.1),
-    ])
-
-
-def train_and_predict(texts: DataFrame) -> DataFrame:
-    """Fit on the train split and predict every row: qid, category,
-    predicted, split, correct."""
-    parts = split(texts)
-    model = build_model().fit(parts.where(F.col("split") == "train"))
-    labels = model.stages[0].labels
-    scored = model.transform(parts)
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    out = to_text.transform(scored)
-    return out.select("qid", "category", "predicted", "split",
-                      (F.col("predicted") == F.col("category")).alias("correct"))
+FEATURES = 1 << 16
+# Added to each of the many word counts, so it has to be small.
+SMOOTHING = 0.01
+
+
+def with_text(articles: DataFrame) -> DataFrame:
+    """Add ``words_text``: the words of all texts in lower case, one space apart."""
+    whole = F.lower(F.concat_ws(" ", *TEXT_COLUMNS))
+    return articles.withColumn("words_text", F.trim(F.regexp_replace(whole, r"[^\p{L}\p{N}]+", " ")))
+
+
+def predict_missing(articles: DataFrame, key: str = "article_id") -> DataFrame:
+    """``key`` and a predicted ``category`` for every article without one.
+
+    All articles with a category are examples. Articles of the same words get the
+    same category; one without any words gets the most likely category overall.
+    Without examples there is nothing to choose from, and the category is null."""
+    texts = with_text(articles)
+    unlabelled = F.coalesce(F.trim("category"), F.lit("")) == ""
+    examples, asked = texts.where(~unlabelled), texts.where(unlabelled).select(key, "words_text")
+    if examples.isEmpty():
+        return asked.select(key, F.lit(None).cast("string").alias("category"))
+    labels = StringIndexer(inputCol="category", outputCol="label").fit(examples)
+    model = Pipeline(stages=[Tokenizer(inputCol="words_text", outputCol="words"),
+                             HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
+                             NaiveBayes(modelType="complement", smoothing=SMOOTHING)]).fit(labels.transform(examples))
+    found = IndexToString(inputCol="prediction", outputCol="category", labels=labels.labels).transform(model.transform(asked))
+    commonest = F.lit(labels.labels[0])
+    return found.select(key, F.when(F.col("words_text") == "", commonest).otherwise(F.col("category")).alias("category"))

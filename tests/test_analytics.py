@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
+import pytest
 from pyspark.sql import functions as F
 
+from scanlake.operators import classifier
 from scanlake.plans import analytics
 
 
@@ -92,27 +92,20 @@ def test_age_quantiles_within_rank_error(spark, sf001):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_classifier_learns_a_text_rule(spark):
-    import random
-    from scanlake.operators import classifier
-    rng = random.Random(11)
-    words = {"Mail": ["smtp", "inbox", "relay"], "Database": ["sql", "table", "index"], "Web": ["http", "cookie", "page"]}
-    filler = ["remote", "crafted", "overflow", "service", "handler", "token"]
-    rows = []
-    # Made-up vulnerability texts for the test: the category follows the words.
-    for qid in range(600):
-        cat = rng.choice(sorted(words))
-        text = " ".join(rng.sample(words[cat], 2) + rng.sample(filler, 3))
-        rows.append((qid, text, cat))
-    texts = spark.createDataFrame(rows, "qid bigint, text string, category string")
-    out = classifier.train_and_predict(texts).where(F.col("split") == "test").collect()
-    assert len(out) > 50
-    assert sum(r.correct for r in out) / len(out) > 0.9
-
-
-def test_classifier_predicts_known_labels(spark, sf001):
-    rows = analytics.category_classifier(spark, sf001).collect()
-    labels = {r.category for r in rows}
-    assert rows and {r.split for r in rows} == {"train", "test"}
-    assert all(r.predicted in labels for r in rows)
-    assert not math.isnan(sum(r.correct for r in rows) / len(rows))
+@pytest.mark.parametrize("data", ["sf0.01", "odd", "sf0.1"])
+def test_blanked_categories_come_back(spark, data_dir, data):
+    articles = spark.read.parquet(f"{data_dir}/{data}/vuln_articles.parquet").where("trim(category) != ''").withColumnRenamed("category", "was")
+    blanked = articles.withColumn("category", F.when(F.pmod(F.xxhash64("article_id"), F.lit(10)) != 0, F.col("was")))
+    got = classifier.predict_missing(blanked).withColumnRenamed("category", "found").join(articles.select("article_id", "was"), "article_id").collect()
+    assert len(got) == blanked.where("category is null").count() >= 50
+    assert sum(r.found == r.was for r in got) >= 0.8 * len(got)
+
+
+def test_categories_of_odd_articles(spark):
+    # Made-up articles: the same words in other spelling, no text, blank labels.
+    rows = [(i, f"{w} server flaw", "an attacker", "upgrade", c) for i, (w, c) in enumerate([("mail", "Mail"), ("sql", "Data")] * 20 + [("mail", "Mail")])]
+    rows += [(100, "MAIL  Server", None, "flaw", None), (101, "mail server", "flaw", None, " "), (102, None, None, None, None), (103, "sql", "", "", "")]
+    articles = spark.createDataFrame(rows, "article_id long, title string, threat string, solution string, category string")
+    assert {r.article_id: r.category for r in classifier.predict_missing(articles).collect()} == {100: "Mail", 101: "Mail", 102: "Mail", 103: "Data"}
+    unlabelled = classifier.predict_missing(articles.where("article_id >= 100")).collect()
+    assert len(unlabelled) == 4 and all(r.category is None for r in unlabelled)
