@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from scanlake.llm.pieces import PieceTable
+from scanlake.llm.pieces import PieceTable, single_threaded
 from scanlake.llm.words import slices
 
 # Splits a text before merging: contractions, words, numbers, marks, spaces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Bytes of text that are encoded together; their words are Python strings meanwhile.
+SLICE_BYTES = 1 << 20
+
 MATCHES = regex.compile(PATTERN).findall
 AFTER_SPACE = re.compile(r"\s ")
 
@@ -55,31 +58,17 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-class ByteBpe:
-    """A tokenizer over ranks; a lower rank merges first."""
+class TokenBytes:
+    """The bytes of every token id; all that decoding needs."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        named = byte_characters()
-        name = lambda token: "".join(named[b] for b in token)
-        merges = [(name(token[:k]), name(token[k:]))
-                  for token, _ in sorted(ranks.items(), key=lambda x: x[1])
-                  for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
-        model = models.BPE(vocab={name(t): r for t, r in ranks.items()}, merges=merges, ignore_merges=True)
-        self.tokenizer = Tokenizer(model)
-        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-            pre_tokenizers.Split(Regex(PATTERN), "isolated"),
-            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.pieces = PieceTable(lambda new: [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
-        back = {c: b for b, c in enumerate(named)}
-        tokens = [bytes(back[c] for c in self.tokenizer.id_to_token(i) or "") for i in range(max(ranks.values(), default=-1) + 1)]
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
         self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts and the offsets between texts."""
-        return self.pieces.texts(map(coarse_pieces, texts))
-
     def decode(self, ids: np.ndarray) -> bytes:
         lengths = self.lengths[ids]
         ends = np.cumsum(lengths)
@@ -95,6 +84,28 @@ class ByteBpe:
         if rest := decoder.decode(b"", True):
             yield rest
 
+
+class ByteBpe(TokenBytes):
+    """A tokenizer over ranks; a lower rank merges first."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__(ranks)
+        named = byte_characters()
+        name = lambda token: "".join(named[b] for b in token)
+        merges = [(name(token[:k]), name(token[k:]))
+                  for token, _ in sorted(ranks.items(), key=lambda x: x[1])
+                  for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
+        model = models.BPE(vocab={name(t): r for t, r in ranks.items()}, merges=merges, ignore_merges=True)
+        self.tokenizer = Tokenizer(model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(Regex(PATTERN), "isolated"),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.pieces = PieceTable(lambda new: [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts and the offsets between texts."""
+        return self.pieces.texts(map(coarse_pieces, texts))
+
     def character_starts(self, data: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """For each token of the text with these UTF-8 bytes, the character in which it starts."""
         lengths = self.lengths[ids]
@@ -108,6 +119,11 @@ def load(content: bytes) -> ByteBpe:
     return ByteBpe(read_ranks(content))
 
 
+@functools.lru_cache(maxsize=2)
+def load_bytes(content: bytes) -> TokenBytes:
+    return TokenBytes(read_ranks(content))
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", keep: list[str] | None = None,
                      offsets: bool = True) -> DataFrame:
     """Columns ``keep`` (default: all but the text) plus ``ids`` and, if asked
@@ -123,9 +139,10 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", keep:
     schema = T.StructType([*(docs.schema[c] for c in keep), *(T.StructField(c, T.ArrayType(T.IntegerType(), False)) for c in new)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        single_threaded()
         bpe = load(content.value)
         for batch in batches:
-            for first, data, ends in slices(batch["_text"], 1 << 23):
+            for first, data, ends in slices(batch["_text"], SLICE_BYTES):
                 rows = batch.slice(first, len(ends) - 1)
                 ids, at = bpe.encode(x or "" for x in rows["_text"].to_pylist())
                 out = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))]
@@ -145,11 +162,11 @@ def decode_documents(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> D
     schema = T.StructType([*(encoded.schema[c] for c in keep), T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(content.value)
+        table = load_bytes(content.value)
         for batch in batches:
             column = batch[ids]
             flat, at = np.asarray(column.values), np.asarray(column.offsets)
-            out = [bpe.decode(flat[i:j]) for i, j in zip(at, at[1:], strict=False)]
+            out = [table.decode(flat[i:j]) for i, j in zip(at, at[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array(out, pa.binary())], names=[*keep, "decoded"])
 
     return encoded.select(*keep).mapInArrow(run, schema)

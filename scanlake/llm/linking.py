@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.operators.graph import connected_components
-from scanlake.operators.storage import reliable_checkpoint
+from scanlake.operators.storage import discard, keep
 
 # Leaders of a bucket grow by this factor from round to round.
 GROWTH = 64
@@ -30,9 +30,11 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     The weight counts the neighbours of an item over all its buckets; in a
     group of variants the original has the most. Other columns stay."""
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = reliable_checkpoint(members.join(sizes, "bucket"))
+    shared = keep(members.join(sizes, "bucket"))
     weights = shared.groupBy("id").agg(F.sum("size").alias("weight"))
-    return reliable_checkpoint(shared.join(weights, "id").select(*members.columns, "weight"))
+    weighted = keep(shared.join(weights, "id").select(*members.columns, "weight"))
+    discard(shared)
+    return weighted
 
 
 def no_labels(shared: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("weight", "id")).alias("top"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("bucket", "size", F.col("top.id").alias("top")))
-    return reliable_checkpoint(labelled.join(buckets, "bucket"))
+    return keep(labelled.join(buckets, "bucket"))
 
 
 def led_pairs(members: DataFrame, leads: Column, near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
@@ -70,9 +72,11 @@ def link(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], near: Call
     beforehand by the column ``mark`` of both.
     """
     links, checked, labels = None, None, no_labels(shared)
-    members, leaders = shared, 1
+    members, table, leaders = shared, None, 1
     while True:
-        members = unsettled(members, labels)
+        last_table, table = table, unsettled(members, labels)
+        discard(last_table)
+        members = table
         buckets = members.where("id = top").agg(F.sum("size"), F.sum(F.col("size").cast("double") * F.col("size")))
         left, every_pair = buckets.first()
         if not left:
@@ -81,11 +85,12 @@ def link(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], near: Call
         leads = F.lit(True) if last else (F.col("id") == F.col("top")) | (
             F.pmod(F.xxhash64("id", "bucket", F.lit(leaders)), F.col("size")) < leaders - 1)
         pairs = led_pairs(members, leads, near)
-        pairs = reliable_checkpoint(pairs.join(checked, ["a", "b"], "left_anti") if checked else pairs)
-        found = reliable_checkpoint(verify(pairs))
+        pairs = keep(pairs.join(checked, ["a", "b"], "left_anti") if checked else pairs)
+        found = keep(verify(pairs))
         if not found.isEmpty():
             links = links.unionAll(found) if links else found
-            labels = reliable_checkpoint(connected_components(links))
+            last_labels, labels = labels, keep(connected_components(links))
+            discard(last_labels)
         if last:
             return labels
         checked = checked.unionAll(pairs) if checked else pairs

@@ -25,7 +25,7 @@ from scanlake.llm.linking import led_pairs, no_labels, shared_buckets, unsettled
 from scanlake.llm.words import mix, shingle_hashes, slices, word_hashes
 from scanlake.operators.graph import connected_components
 from scanlake.operators.joins import dimension_join
-from scanlake.operators.storage import new_store, persist, reliable_checkpoint
+from scanlake.operators.storage import discard, keep, new_store, persist
 
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
@@ -200,26 +200,31 @@ def _meeting(shingles: DataFrame, labels: DataFrame) -> DataFrame:
     counts = labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("mark.rest", "id")).alias("first"))
     buckets = (counts.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("top"), F.max("first").alias("first"), F.count(F.lit(1)).alias("components"))
                .where("components > 1").select("shingle", F.col("top.component").alias("largest"), F.col("first.id").alias("first")))
-    return reliable_checkpoint(labelled.join(buckets, "shingle").withColumnRenamed("shingle", "bucket"))
+    return keep(labelled.join(buckets, "shingle").withColumnRenamed("shingle", "bucket"))
 
 
 def _links(shared: DataFrame, texts: DataFrame, rarity, similarity: float) -> DataFrame:
     """``id`` and ``component`` of all texts that are similar to another one."""
     members = unsettled(shared, no_labels(shared))
-    links = reliable_checkpoint(_similar(led_pairs(members, F.col("id") == F.col("top")), texts, rarity, similarity))
-    labels = reliable_checkpoint(connected_components(links))
-    apart = unsettled(shared, labels).select("id").distinct()
-    rest = reliable_checkpoint(texts.join(apart, "id"))
-    shingles = reliable_checkpoint(_rare_shingles(rest, rarity, similarity))
+    links = keep(_similar(led_pairs(members, F.col("id") == F.col("top")), texts, rarity, similarity))
+    labels = keep(connected_components(links))
+    left = unsettled(shared, labels)
+    rest = keep(texts.join(left.select("id").distinct(), "id"))
+    shingles = keep(_rare_shingles(rest, rarity, similarity))
+    discard(members, left, rest)
     # From their first common shingle on, similar texts have enough weight left.
     share = similarity / (1 + similarity)
     near = lambda x, y: F.least(x["rest"], y["rest"]) >= share * (x["total"] + y["total"]) - 1e-2
     # One leader for each shingle links most of what belongs together. Then all
     # texts outside a shingle's largest component look for partners there.
     for leads in (F.col("id") == F.col("first"), F.col("component") != F.col("largest")):
-        pairs = led_pairs(_meeting(shingles, labels), leads, near)
-        links = links.unionAll(reliable_checkpoint(_similar(pairs, texts, rarity, similarity)))
-        labels = reliable_checkpoint(connected_components(links))
+        meeting = _meeting(shingles, labels)
+        found = keep(_similar(led_pairs(meeting, leads, near), texts, rarity, similarity))
+        # What is linked so far goes on as one link for each text.
+        known = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        last, labels = labels, keep(connected_components(known.unionAll(found)))
+        discard(meeting, found, last)
+    discard(links, shingles)
     return labels
 
 
@@ -246,10 +251,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     members = (contents.select(F.col("content").alias("id"), F.posexplode("bands").alias("band", "value"))
                .select(F.xxhash64("band", "value").alias("bucket"), "id"))
     shared = shared_buckets(members)
-    candidates = reliable_checkpoint(shared.select(F.col("id").alias("content")).distinct())
+    candidates = keep(shared.select(F.col("id").alias("content")).distinct())
     texts = persist(dimension_join(plain.select("text", "content"), candidates, "content", "left_semi", max_rows=BROADCAST_IDS)
                     .groupBy(F.col("content").alias("id")).agg(F.first("text").alias("text")), f"{store}/texts")
     links = _links(shared, texts, rarity, similarity)
+    discard(shared, candidates)
     copies = signed.groupBy("content", "id").agg(F.count(F.lit(1)).alias("copies"))
     found = persist(copies.join(links.withColumnRenamed("id", "content"), "content", "left")
                     .withColumn("class", F.coalesce("component", "content")), f"{store}/classes")

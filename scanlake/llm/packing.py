@@ -4,7 +4,7 @@ A document longer than a window is first cut into full windows; what is left
 of each document goes, longest first, into the open window in which it leaves
 the least room. A segment tree over the room left finds that window in a few
 steps. Each task packs the documents it reads, block by block, and keeps its
-open windows from block to block, so memory does not grow with the input.
+open windows from block to block: a number for each window with room left.
 """
 
 from __future__ import annotations
@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from scanlake.llm.pieces import PieceTable
+from scanlake.llm.pieces import PieceTable, single_threaded
 from scanlake.llm.words import slices
 
 WINDOW = 2048
 # Bytes of text whose documents are ordered by length together.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 
 
 class OpenWindows:
@@ -120,6 +120,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, key: str =
         T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        single_threaded()
         table = _table(content.value)
         # Each task numbers its sequences in a range of its own.
         open_windows = OpenWindows(window, itertools.count(TaskContext.get().partitionId() << 33))

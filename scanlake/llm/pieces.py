@@ -7,12 +7,18 @@ once for each new piece and puts the ids of whole texts together in numpy.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
-# Pieces remembered by one Python worker, some 100 bytes each.
-MAX_PIECES = 1_000_000
+# Pieces remembered by one Python worker, some 200 bytes each.
+MAX_PIECES = 1 << 18
+
+
+def single_threaded() -> None:
+    """Keep the tokenizer to the one core that its task has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
 
 class _Numbers(dict):

@@ -1,10 +1,10 @@
 """Web archives with a two-level capture index.
 
-Pages are written as WARC files in the order of their URL keys, which put the
-host's name back to front so that a site's pages stand together. Equal payloads
-are stored once; other captures of them become revisit records. The index
-holds the captures, sorted by key, in compressed blocks; a sparse directory has
-the first key of each block. A lookup searches the directory and one block, and
+Pages are written as WARC files in the order in which they are read, without a
+shuffle. Equal payloads are stored once; other captures of them become revisit
+records. Only the index is sorted: it holds the captures by URL key, which has the
+host's name back to front so that a site's pages stand together, in compressed
+blocks; a sparse directory has the first key of each block. A lookup searches the directory and one block, and
 then reads only the byte ranges it needs.
 """
 
@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanlake.operators.joins import dimension_join
-from scanlake.operators.storage import persist
+from scanlake.operators.storage import discard, keep, persist
 
 # Payloads from this size on are stored once.
 MIN_SHARED_BYTES = 1000
-# Bytes of payloads in one archive file, about. Small archives have a file for
-# each shuffle partition, so that all executors write and read them.
+# Bytes of payloads in one archive file, about.
 FILE_BYTES = 64 << 20
 # Captures in a block, at least, and blocks in the directory, at most. Blocks
 # grow beyond that, so the directory fits into every task.
@@ -65,19 +64,19 @@ def write_archive(pages: DataFrame, path: str, page: str = "page_id", url: str =
         pages[page].cast("string").alias("page"), pages[page].alias("number"), F.coalesce(pages[html], F.lit("")).alias("html"),
         one_line(pages[url]).alias("url"))
     rows = rows.withColumn("digest", F.sha1("html")).withColumn("bytes", F.octet_length("html"))
-    # Only payloads that come up again need a decision, so the pages themselves
-    # are shuffled once, into the order of the archive.
-    again = (rows.where(F.col("bytes") >= MIN_SHARED_BYTES).groupBy("digest")
-             .agg(F.max(F.struct("number", "url")).alias("latest"), F.count(F.lit(1)).alias("captures"))
-             .where("captures > 1").select("digest", "latest"))
-    total = rows.agg(F.sum("bytes")).first()[0] or 0
-    files = max(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // FILE_BYTES)
-    rows = dimension_join(rows.withColumn("key", url_key(F.col("url"))), again, "digest", "left", materialize=True)
-    rows = rows.repartitionByRange(int(files), "key", "page")
-    # Number the rows that repeat page, URL and payload: only one is the response.
-    nth = F.row_number().over(Window.partitionBy("key", "page", "url", "digest").orderBy("number"))
-    best = F.struct("number", "url").eqNullSafe(F.col("latest")) & (nth == 1)
-    rows = rows.withColumn("revisit", F.col("latest").isNotNull() & ~best)
+    # Only payloads that come up again need a decision. ``copies`` counts the rows
+    # that repeat the page, URL and payload chosen as response.
+    again = keep(rows.where(F.col("bytes") >= MIN_SHARED_BYTES).groupBy("digest", "number", "url").agg(F.count(F.lit(1)).alias("copies"))
+                 .groupBy("digest").agg(F.max(F.struct("number", "url", "copies")).alias("latest"), F.sum("copies").alias("captures"))
+                 .where("captures > 1").select("digest", "latest"))
+    size, count = rows.agg(F.sum("bytes"), F.count(F.lit(1))).first()
+    joined = dimension_join(rows, again, "digest", "left")
+    best = F.struct("number", "url").eqNullSafe(F.struct("latest.number", "latest.url"))
+    rows = joined.withColumn("revisit", F.col("latest").isNotNull() & ~best)
+    if not again.where("latest.copies > 1").isEmpty():
+        repeated = F.col("latest").isNotNull() & best & (F.col("latest.copies") > 1)
+        nth = F.row_number().over(Window.partitionBy("digest").orderBy("number"))
+        rows = rows.where(~repeated).unionByName(rows.where(repeated).withColumn("revisit", nth > 1))
     revisit = F.col("revisit")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(RECORD_END))
     block = F.when(revisit, http).otherwise(F.concat(http, F.col("html")))
@@ -93,8 +92,9 @@ def write_archive(pages: DataFrame, path: str, page: str = "page_id", url: str =
         F.lit("\r\n"), block)
     # Spark's text writer ends each row with the record separator; commits and
     # retries of tasks are its own.
-    (rows.select("key", "page", record.alias("value")).sortWithinPartitions("key", "page").select("value")
-     .write.option("lineSep", RECORD_END).text(path))
+    (rows.select(record.alias("value")).write.option("lineSep", RECORD_END)
+     .option("maxRecordsPerFile", max(1, FILE_BYTES * count // max(1, size or 0))).text(path))
+    discard(again)
 
 
 @dataclass
@@ -228,4 +228,6 @@ def read_captures(captures: DataFrame) -> DataFrame:
                 types = (pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
-    return captures.sortWithinPartitions("file", "offset").select("file", "offset", "length").mapInArrow(read, schema)
+    # Captures of one file go to few tasks, which read it from front to back.
+    ordered = captures.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    return ordered.mapInArrow(read, schema)
