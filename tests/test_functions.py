@@ -64,3 +64,9 @@ def test_csv_record_quotes_only_when_needed(spark):
     # Made-up field values for the test.
     df = spark.createDataFrame([(["a", "b,c", 'say "hi"', "two\nlines", None, " sp "],)], "f array<string>")
     assert df.select(csv_record(F.col("f"))).first()[0] == 'a,"b,c","say ""hi""","two\nlines",, sp '
+
+
+def test_command_line_parameters():
+    from scanlake.__main__ import find_job, parameter
+    assert [parameter(x) for x in ("store=/data/a=b", "delivery_id=7", "reload=true")] == [("store", "/data/a=b"), ("delivery_id", 7), ("reload", True)]
+    assert find_job("load_export_folder").__module__ == "scanlake.plans.inbox"
