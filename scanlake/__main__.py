@@ -14,9 +14,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from scanlake.plans import analytics, exports, exposure, inbox, ledger, loads, reloads, reports, streams
+from scanlake.plans import analytics, exports, exposure, inbox, ledger, loads, reloads, remediation, reports, streams
 
-MODULES = (reports, exposure, ledger, loads, reloads, inbox, exports, analytics, streams)
+MODULES = (reports, exposure, remediation, ledger, loads, reloads, inbox, exports, analytics, streams)
 
 
 def find_job(name: str):

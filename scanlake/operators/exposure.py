@@ -11,6 +11,8 @@ from scanlake.operators.findings import drop_copies
 from scanlake.operators.joins import dimension_join
 
 FINDING_KEY = ("ip", "qid", "port", "protocol")
+# Whether a state counts as open; one without a status does.
+OPEN = "not (vulnstatus <=> 'Fixed')"
 
 
 def finding_key(findings: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from scanlake.plans import analytics, exports, exposure, ledger, loads, reports, streams
+from scanlake.plans import analytics, exports, exposure, ledger, loads, remediation, reports, streams
 from scanlake.plans.sql import oracle_queries
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
-MODULES = (reports, exposure, ledger, loads, exports, analytics, streams)
+MODULES = (reports, exposure, remediation, ledger, loads, exports, analytics, streams)
 
 
 def job(name):
