@@ -29,6 +29,13 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def _place(key: Column, kind: T.DataType) -> Column:
+    """A number that never falls as the key rises; text by its first six bytes."""
+    if isinstance(kind, T.NumericType):
+        return key.cast("double")
+    return F.conv(F.rpad(F.substring(F.hex(key.cast("string")), 1, 12), 12, "0"), 16, 10).cast("double")
+
+
 def digest_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``digest`` (SHA-256 of the normalised text), ``doc_id`` and ``copies``,
     the number of rows with both."""
@@ -88,19 +95,21 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", delive
     Documents come in by rising key, cut into ``deliveries`` at equal steps of
     the key, and each delivery is held against the snapshot of those before.
     Of equal texts the smallest key stays, once: if that row is repeated, the
-    repeats go. Null texts equal empty ones. Rows without a key come first and
-    only stay if no row of their group has a key. Other columns are ignored.
+    repeats go. Null texts equal empty ones. Rows without a key come last and
+    only stay if no row of their group has a key. Keys are numbers, dates or
+    text. Other columns are ignored.
     """
     spark = docs.sparkSession
     store = new_store(spark, "exact-dedup")
     digests = persist(digest_documents(docs, key, text), f"{store}/digests")
-    low, high, rows = digests.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
+    place = _place(F.col("doc_id"), digests.schema["doc_id"].dataType)
+    low, high, rows = digests.agg(F.min(place), F.max(place), F.count(F.lit(1))).first()
     buckets = max(1, -(-rows // bucket_digests))
     snapshot, groups = None, None
     for i in range(deliveries):
         step = F.lit(0) if low == high or low is None else F.least(
-            F.floor((F.col("doc_id") - F.lit(low)) / F.lit((high - low) / deliveries)), F.lit(deliveries - 1))
-        delivery = digests.where(F.coalesce(step, F.lit(0)) == i)
+            F.floor((place - F.lit(low)) / F.lit((high - low) / deliveries)), F.lit(deliveries - 1))
+        delivery = digests.where(F.coalesce(step, F.lit(deliveries - 1)) == i)
         if snapshot is None:
             found = delivery.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.sum("copies").alias("rows"))
             found = found.withColumn("known", F.lit(False))
@@ -110,8 +119,10 @@ def deduplicate(docs: DataFrame, key: str = "doc_id", text: str = "text", delive
         found = persist(found, f"{store}/groups-{i}")
         fresh = found.where(~F.col("known")).select("digest", "keep_id")
         snapshot = fresh if snapshot is None else snapshot.unionAll(fresh)
+        found = found.withColumn("delivery", F.lit(i))
         groups = found if groups is None else groups.unionAll(found)
-    totals = groups.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("rows").alias("group_size"))
+    # The last delivery that brought a text says which document stays: the one it was found to repeat.
+    totals = groups.groupBy("digest").agg(F.max_by("keep_id", "delivery").alias("keep_id"), F.sum("rows").alias("group_size"))
     # Equal rows were counted, not carried; write each out again.
     out = digests.join(totals, "digest").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return out.select(

@@ -23,7 +23,7 @@ WINDOW_WORDS = 5
 MEASURES = {"symbol_share": 0.03, "dup_line_share": 0.1, "repeat_share": 0.05, "mean_word_chars": 1.0}
 # Distance from the middle half, in units of its width, at which a document is rejected.
 FENCE = 3.0
-# Groups with fewer documents use their language's thresholds.
+# Groups with fewer documents use their language's thresholds, unless told otherwise.
 MIN_GROUP = 100
 
 _SPACE = " \t\n\x0b\x0c\r"
@@ -38,7 +38,8 @@ def _covered(starts: Column) -> Column:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` plus counts over the whole text: ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one) and
-    ``n_repeat_words`` (words in runs of five that come up again)."""
+    ``n_repeat_words`` (words in runs of five that come up again). ``docs`` has
+    no columns of these names, nor any that begin with an underscore."""
     names = docs.columns
     whole = F.coalesce(docs[text], F.lit(""))
     trimmed = F.btrim(whole, F.lit(_SPACE))
@@ -71,18 +72,19 @@ def _fences(sketches: DataFrame, keys: list[str]) -> DataFrame:
     return sketches.select(*out)
 
 
-def thresholds(measured: DataFrame) -> DataFrame:
+def thresholds(measured: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     """Fences by ``_lang`` and ``_source``."""
     groups = measured.groupBy("_lang", "_source").agg(
         F.count(F.lit(1)).alias("rows"), *(F.kll_sketch_agg_double(m).alias(f"{m}_sketch") for m in MEASURES))
     groups = reliable_checkpoint(groups)
     languages = groups.groupBy("_lang").agg(*(F.kll_merge_agg_double(f"{m}_sketch").alias(f"{m}_sketch") for m in MEASURES))
-    own = _fences(groups.where(F.col("rows") >= MIN_GROUP), ["_lang", "_source"])
-    small = groups.where(F.col("rows") < MIN_GROUP).select("_lang", "_source").join(_fences(languages, ["_lang"]), "_lang")
+    own = _fences(groups.where(F.col("rows") >= min_group), ["_lang", "_source"])
+    small = groups.where(F.col("rows") < min_group).select("_lang", "_source").join(_fences(languages, ["_lang"]), "_lang")
     return own.unionByName(small)
 
 
-def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
+          carry: list[str] | None = None, min_group: int = MIN_GROUP) -> DataFrame:
     """``docs`` plus the counts of :func:`measure`, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or more than a fifth of them in runs
@@ -90,20 +92,24 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str =
     measure lies within the fences of their group. A null text has no words and
     fails. A null language or source is a group of its own, shared with the
     empty string. All rows stay; columns named like new ones give way to them.
+    ``carry`` names the columns of ``docs`` to return, by default all. Groups of
+    fewer than ``min_group`` documents use the limits of their whole language.
     """
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    names = [c for c in docs.columns if c not in new]
-    measured = measure(docs.select(*names), text)
+    names = [c for c in (docs.columns if carry is None else carry) if c not in new]
+    # The carried columns as one, so that none of their names can clash.
+    row = F.struct(*names) if names else F.lit(None)
+    measured = measure(docs.select(row.alias("row"), docs[text].alias("text"), docs[lang].alias("lang"), docs[source].alias("source")))
     share = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
     measured = measured.select(
-        *names, *new[:5], ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed"),
+        "row", *new[:5], ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed"),
         share("n_symbols", "word_chars").alias("symbol_share"), share("n_dup_lines", "_n_lines").alias("dup_line_share"),
         share("n_repeat_words", "n_words").alias("repeat_share"), share("word_chars", "n_words").alias("mean_word_chars"),
-        F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("_lang"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("_source"))
+        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("_lang"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"))
     measured = persist(measured, f"{new_store(docs.sparkSession, 'quality-rules')}/measured")
-    fences = thresholds(measured.where("not base_failed"))
+    fences = thresholds(measured.where("not base_failed"), min_group)
     judged = dimension_join(measured, fences, ["_lang", "_source"], "left", materialize=True)
     inside = F.lit(True)
     for m in MEASURES:
         inside = inside & F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high"))
-    return judged.select(*names, *new[:6], (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"))
+    return judged.select(*(F.col("row").getField(c).alias(c) for c in names), *new[:6], (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"))
