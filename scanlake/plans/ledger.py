@@ -139,27 +139,33 @@ def late_deliveries(spark: SparkSession, folder: str, max_lag_hours: float = 24.
     """Files that landed long after their scan date, with the number of
     deliveries of a later scan that arrived before them.
 
-    The overtaking count is a range join done as an equi-join on arrival
-    day: a late file is spread over the days a later-scanned file can have
-    arrived on, which is from its scan day minus the largest early arrival
-    in the data (any file arriving before its scan date) to its arrival.
+    Overtaking files are counted by whole days of arrival and scan; only
+    those that share one of these days with the late file are compared one by one.
     """
     files = _files(spark, folder).select("delivery_id", "file_name", "scan_date", "arrived_at")
     lag = seconds_between(F.col("arrived_at"), F.col("scan_date")) / 3600
-    late = files.where(F.col("scan_date").isNotNull()).withColumn("lag_hours", lag).where(
-        F.col("lag_hours") > max_lag_hours)
-    early = files.agg(F.max(_day("scan_date") - _day("arrived_at"))).first()[0]
+    scanned = files.where(F.col("scan_date").isNotNull()).withColumns(
+        {"lag_hours": lag, "scan_day": _day("scan_date"), "arrival_day": _day("arrived_at")})
+    late = scanned.where(F.col("lag_hours") > max_lag_hours)
+    # A file may arrive before its scan date, at most this many days.
+    early = scanned.agg(F.max(F.col("scan_day") - F.col("arrival_day"))).first()[0]
     slack = max(int(early or 0), 0)
-    spread = late.select("delivery_id", F.col("scan_date").alias("d_scan"), F.col("arrived_at").alias("d_arr"),
-                         F.explode(F.sequence(_day("scan_date") - slack, _day("arrived_at"))).alias("day"))
-    others = files.where(F.col("scan_date").isNotNull()).select(
-        F.col("scan_date").alias("e_scan"), F.col("arrived_at").alias("e_arr"), _day("arrived_at").alias("day"))
-    overtaken = (spread.join(others, "day")
-                 .where((F.col("e_scan") > F.col("d_scan")) & (F.col("e_arr") < F.col("d_arr")))
-                 .groupBy("delivery_id").agg(F.count(F.lit(1)).alias("overtaken")))
-    return (late.join(overtaken, "delivery_id", "left")
-            .select("delivery_id", "file_name", "lag_hours",
-                    F.coalesce("overtaken", F.lit(0)).cast("bigint").alias("overtaken")))
+    by_day = scanned.groupBy("arrival_day", F.col("scan_day").alias("other_day")).agg(F.count(F.lit(1)).alias("n"))
+    first_day, last_day = F.col("scan_day") - slack, F.col("until") - 1
+    days = late.select("scan_day", F.col("arrival_day").alias("until")).distinct().where(first_day <= last_day)
+    whole_days = (days.withColumn("arrival_day", F.explode(F.sequence(first_day, last_day))).join(by_day, "arrival_day")
+                  .where("other_day > scan_day").groupBy("scan_day", F.col("until").alias("arrival_day")).agg(F.sum("n").alias("whole")))
+    other = scanned.select(*(F.col(c).alias(f"other_{c}") for c in ("scan_date", "arrived_at", "scan_day", "arrival_day")))
+    later_scan = F.col("other_scan_date") > F.col("scan_date")
+    same_arrival = late.join(other, (F.col("arrival_day") == F.col("other_arrival_day")) & later_scan
+                             & (F.col("other_arrived_at") < F.col("arrived_at")))
+    same_scan = late.join(other, (F.col("scan_day") == F.col("other_scan_day")) & later_scan
+                          & (F.col("other_arrival_day") < F.col("arrival_day")))
+    single = (same_arrival.select("delivery_id").unionAll(same_scan.select("delivery_id"))
+              .groupBy("delivery_id").agg(F.count(F.lit(1)).alias("single")))
+    counted = late.join(whole_days, ["scan_day", "arrival_day"], "left").join(single, "delivery_id", "left")
+    return counted.select("delivery_id", "file_name", "lag_hours",
+                          (F.coalesce("whole", F.lit(0)) + F.coalesce("single", F.lit(0))).cast("bigint").alias("overtaken"))
 
 
 # What a load passes on its way, by the states its events name, and the stages between.

@@ -107,7 +107,7 @@ def refresh_masters(store: LoadStore, findings: DataFrame, loaded: DataFrame, di
     for name, key, key_col, attrs in (
             ("assets", dialect.host_column, ms.host_key_of(dialect), list(dialect.host_attributes)),
             ("vulnerabilities", dialect.vuln_key, ms.vuln_key_of(dialect), list(dialect.vuln_attributes))):
-        fresh = ms.with_status(ms.first_seen(ms.master_tuples(findings, key_col, attrs, key), loads, key))
+        fresh = ms.with_status(ms.first_seen(findings, loads, key_col, attrs, key))
         fresh = fresh.select(key, *attrs, "load_id", "status", "scan_date")
         table = f"{name}_{dialect.name}"
         prior = store.version(table, fresh.schema)
@@ -379,7 +379,7 @@ def snapshot_load(spark: SparkSession, folder: str, run_time: dt.datetime | None
     for name, key, key_col, attrs in (
             ("assets", "ip", blank_host_key("ip"), list(QID.host_attributes)),
             ("vulnerabilities", "qid", digits_bigint("qid"), list(QID.vuln_attributes))):
-        m = ms.first_seen(ms.master_tuples(findings, key_col, attrs, key), loads, key)
+        m = ms.first_seen(findings, loads, key_col, attrs, key)
         m = m.select(key, *attrs, "load_id", F.lit("New").alias("status"))
         prior = ls.version(f"{name}_qid", m.schema)
         ls.write_version(f"{name}_qid", prior.unionByName(m.join(prior.select(key), key, "left_anti")), attempt)

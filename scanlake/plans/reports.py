@@ -147,7 +147,8 @@ def dedupe_findings_rows(spark: SparkSession, folder: str, store: str | None = N
     """Report rows that landed twice and write the table without the copies."""
     qid = _qid(spark, folder)
     store = store or new_store(spark, "dedupe")
-    fo.drop_copies(qid).write.mode("errorifexists").partitionBy("delivery_id").parquet(f"{store}/qid_findings")
+    # Ranges of rows keep the files of a delivery few, and copies meet in one range.
+    fo.drop_copies(qid.repartitionByRange("delivery_id", "line_no")).write.mode("errorifexists").partitionBy("delivery_id").parquet(f"{store}/qid_findings")
     return fo.copies(qid)
 
 

@@ -48,6 +48,13 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
     return query
 
 
+def of_batch(findings: DataFrame, mine: DataFrame) -> DataFrame:
+    """``findings`` of the deliveries in ``mine``. Their range of ids reaches the
+    scan, so a batch reads the files that may hold its rows, not the whole table."""
+    low, high = mine.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    return dimension_join(findings.where(F.col("delivery_id").between(F.lit(low), F.lit(high))), mine, "delivery_id")
+
+
 def ingest_handler(store: LoadStore, findings: dict):
     """foreachBatch handler: append each delivery's rows as load delivery_id
     and record the delivery in the ledger."""
@@ -57,7 +64,7 @@ def ingest_handler(store: LoadStore, findings: dict):
         attempt = f"batch{batch_id}-{new_attempt()}"
         for name, dialect in DIALECTS.items():
             mine = batch.where(F.col("dialect") == name).select("delivery_id", "arrived_at")
-            rows = (dimension_join(findings[name], mine, "delivery_id")
+            rows = (of_batch(findings[name], mine)
                     .withColumns({"load_id": F.col("delivery_id"), "run_date": F.col("arrived_at")})
                     .drop("arrived_at"))
             store.write_loads(f"raw_{name}", rows, mine.select(F.col("delivery_id").alias("load_id")), attempt)
@@ -114,7 +121,7 @@ def alerts_handler(spark: SparkSession, findings: DataFrame, alerts_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         mine = batch.where(F.col("dialect") == "qid").select("delivery_id", "arrived_at")
         per_delivery = (findings.select(host_key("ip").alias("ip"), "delivery_id", "line_no", "dns")
-                        .where(F.col("ip").isNotNull()).transform(lambda d: dimension_join(d, mine, "delivery_id"))
+                        .where(F.col("ip").isNotNull()).transform(lambda d: of_batch(d, mine))
                         .groupBy("ip", "delivery_id", "arrived_at").agg(F.min_by("dns", "line_no").alias("dns")))
         first = per_delivery.groupBy("ip").agg(F.min_by(F.struct("delivery_id", "arrived_at", "dns"),
                                                         F.struct("arrived_at", "delivery_id")).alias("a"))
