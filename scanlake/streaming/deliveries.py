@@ -108,15 +108,8 @@ ALERT_SCHEMA = T.StructType([
 
 def alerts_handler(spark: SparkSession, findings: DataFrame, alerts_path: str):
     """foreachBatch handler: alert hosts of the batch's QID deliveries that no
-    earlier delivery had; the alerts table itself is the state."""
-
-    def seen():
-        try:
-            return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).select("ip")
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return spark.createDataFrame([], "ip string")
-            raise
+    earlier delivery had; the alerts table itself is the state. A notice that
+    is read after those of later deliveries corrects their alerts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         mine = batch.where(F.col("dialect") == "qid").select("delivery_id", "arrived_at")
@@ -125,14 +118,24 @@ def alerts_handler(spark: SparkSession, findings: DataFrame, alerts_path: str):
                         .groupBy("ip", "delivery_id", "arrived_at").agg(F.min_by("dns", "line_no").alias("dns")))
         first = per_delivery.groupBy("ip").agg(F.min_by(F.struct("delivery_id", "arrived_at", "dns"),
                                                         F.struct("arrived_at", "delivery_id")).alias("a"))
-        fresh = first.join(seen(), "ip", "left_anti").select(
-            "ip", F.col("a.delivery_id").alias("alert_delivery_id"), F.col("a.arrived_at").alias("alert_time"),
-            F.col("a.dns").alias("dns"))
+        found = first.select("ip", F.col("a.delivery_id").alias("alert_delivery_id"), F.col("a.arrived_at").alias("alert_time"),
+                             F.col("a.dns").alias("dns"))
+        seen = _stored_alerts(spark, alerts_path).select("ip", F.struct("alert_time", "alert_delivery_id").alias("seen"))
+        fresh = found.join(seen, (found.ip == seen.ip) & (seen.seen <= F.struct("alert_time", "alert_delivery_id")), "left_anti")
         fresh.write.mode("append").parquet(alerts_path)
 
     return handle
 
 
+def _stored_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    try:
+        return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], ALERT_SCHEMA)
+        raise
+
+
 def new_host_alerts(spark: SparkSession, landing: str, findings: DataFrame, out: str,
                     files_per_batch: int | None = None, once: bool = True, pattern: str | None = None):
     """Run the alert stream; alerts are appended to ``out``/alerts."""
@@ -141,4 +144,7 @@ def new_host_alerts(spark: SparkSession, landing: str, findings: DataFrame, out:
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
+    """One alert for each host: that of the delivery that arrived first."""
+    alerts = _stored_alerts(spark, f"{out}/alerts")
+    first = alerts.groupBy("ip").agg(F.min_by(F.struct("alert_delivery_id", "alert_time", "dns"), F.struct("alert_time", "alert_delivery_id")).alias("a"))
+    return first.select("ip", "a.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scanlake.operators.loadstore import LoadStore
 from scanlake.operators.ordering import load_order
+from scanlake.plans import streams
 from scanlake.streaming import deliveries as sd
 
 
@@ -79,3 +81,26 @@ def test_replayed_batch_is_not_counted_twice(spark, sf001):
     ledger = ls.ledger().collect()
     assert len(ledger) == files.count()
     assert all((r.status, r.load_status) == ("C", "FL") for r in ledger)
+
+
+def test_notices_in_a_folder_of_files(spark, sf0001, tmp_path):
+    files = spark.read.parquet(f"{sf0001}/scan_files.parquet")
+    files.repartition(3).write.parquet(f"{tmp_path}/scan_files.parquet")
+    for name in ("qid_findings", "r7_findings"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    for job in (streams.streaming_new_host_alerts, streams.streaming_delivery_ingest):
+        got, want = (sorted(map(tuple, job(spark, folder).collect()), key=str) for folder in (str(tmp_path), sf0001))
+        assert got == want and any(row[2] for row in got)
+
+
+def test_late_notices_correct_alerts(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+    notices = [(i, "f", f"{i}.csv", "qid", day, day + dt.timedelta(days=i)) for i in (1, 2)]
+    findings = spark.createDataFrame([(1, 1, "10.0.0.1", "a"), (2, 1, "10.0.0.1", "b"), (2, 2, "10.0.0.2", "c")],
+                                     "delivery_id long, line_no long, ip string, dns string")
+    assert sd.read_alerts(spark, str(tmp_path)).count() == 0
+    handle = sd.alerts_handler(spark, findings, f"{tmp_path}/alerts")
+    for batch, notice in enumerate((notices[1], notices[0], notices[1])):
+        handle(spark.createDataFrame([notice], sd.NOTICE_SCHEMA), batch)
+    got = sorted((r.ip, r.alert_delivery_id, r.dns) for r in sd.read_alerts(spark, str(tmp_path)).collect())
+    assert got == [("10.0.0.1", 1, "a"), ("10.0.0.2", 2, "c")]
