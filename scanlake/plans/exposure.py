@@ -65,7 +65,7 @@ def site_scan_changes(spark: SparkSession, folder: str, store: str | None = None
               .when(was_open & ~F.col("now"), "fixed").when(was_open, "vanished"))
     changes = dimension_join(merged.select("delivery_id", *ex.FINDING_KEY, change.alias("change")).where("change is not null"),
                              chain.select("delivery_id", "previous_delivery_id"), "delivery_id")
-    written = persist(changes, f"{store or new_store(spark, 'scan-changes')}/changes", ["change"])
+    written = persist(changes, f"{store or new_store(spark, 'scan-changes')}/changes", "change")
     kinds = ("appeared", "still_open", "fixed", "vanished")
     counts = written.groupBy("delivery_id").agg(*(F.count_if(F.col("change") == k).alias(k) for k in kinds))
     return chain.drop("next").join(counts, "delivery_id", "left").fillna(0, list(kinds))

@@ -158,7 +158,7 @@ def validate_findings(spark: SparkSession, folder: str, store: str | None = None
     store = store or new_store(spark, "validate")
     # One pass: the table is split by ``valid``; valid=true holds the rows
     # that go onward, valid=false is the quarantine with its reasons.
-    checked = persist(checked, f"{store}/checked", ["valid"])
+    checked = persist(checked, f"{store}/checked", "valid")
     return checked.select("delivery_id", "line_no", "reasons", "valid")
 
 
