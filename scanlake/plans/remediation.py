@@ -127,7 +127,7 @@ def suspect_deliveries(spark: SparkSession, folder: str, history: int = 5, share
     judged = persist(judged.select("delivery_id", "dialect", "findings", "usual_findings", "suspect"), f"{store}/deliveries")
     for dialect, name in tables.items():
         held = judged.where((F.col("dialect") == dialect) & F.col("suspect")).select("delivery_id", "suspect")
-        persist(dimension_join(_table(spark, folder, name), held, "delivery_id", "left").fillna(False, ["suspect"]), f"{store}/{name}", ["suspect"])
+        persist(dimension_join(_table(spark, folder, name), held, "delivery_id", "left").fillna(False, ["suspect"]), f"{store}/{name}", "suspect")
     return judged.drop("dialect")
 
 
