@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from scanlake.operators.loadstore import LoadStore
 from scanlake.operators.storage import persist
 
 
@@ -25,3 +28,14 @@ def test_few_folders_need_no_sort(spark, rows, tmp_path):
     assert "Execute InsertInto" in (plan := last_plan(spark)) and "Sort" not in plan and "Exchange" not in plan
     assert sorted(stored.collect()) == sorted(rows.collect())
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == files
+
+
+def test_each_load_is_dealt_out_once(spark, rows, tmp_path):
+    store, ids = LoadStore(spark, str(tmp_path)), rows.select("load_id").distinct()
+    store.write_loads("raw", rows, ids, "first")
+    assert len(list(Path(tmp_path, "raw").rglob("*.parquet"))) == 3
+    schema = rows.drop("load_id").schema
+    want = sorted(rows.select("line_no", "valid", "load_id").collect())
+    store.copy_loads("raw", "archive", schema, ids, "first")
+    for table in ("raw", "archive"):
+        assert sorted(store.rows(table, schema).select("line_no", "valid", "load_id").collect()) == want
