@@ -40,8 +40,9 @@ def remove_superseded_loads(spark: SparkSession, folder: str, store: str | None
         loads = plan.where(F.col("dialect") == name)
         if ls.current_attempts(tables[0]).isEmpty():
             rows = dimension_join(t.read_table(spark, folder, dialect.findings_table), loads.select(F.col("load_id").alias("delivery_id")), "delivery_id")
-            for table in tables:
-                ls.write_loads(table, rows.withColumn("load_id", F.col("delivery_id")), loads.select("load_id"), new_attempt())
+            attempt = new_attempt()
+            ls.write_loads(tables[0], rows.withColumn("load_id", F.col("delivery_id")), loads.select("load_id"), attempt)
+            ls.copy_loads(*tables, rows.schema, loads.select("load_id"), attempt)
         before.append(keep(_load_rows(ls, tables[0])))
         for table in tables:
             stored = ls.current_attempts(table).select("load_id")
