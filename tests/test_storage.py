@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from scanlake.operators.loadstore import LoadStore
-from scanlake.operators.storage import persist
+from scanlake.operators.storage import discard, keep, persist
 
 
 @pytest.fixture
@@ -39,3 +41,19 @@ def test_each_load_is_dealt_out_once(spark, rows, tmp_path):
     store.copy_loads("raw", "archive", schema, ids, "first")
     for table in ("raw", "archive"):
         assert sorted(store.rows(table, schema).select("line_no", "valid", "load_id").collect()) == want
+
+
+def test_intermediate_tables_leave_no_shuffle_files(spark, rows, tmp_path):
+    shuffled = lambda: set(Path(spark.conf.get("spark.local.dir", tempfile.gettempdir())).glob("blockmgr-*/*/shuffle_*"))
+    counts = rows.groupBy("load_id").count()
+    before = shuffled()
+    persist(counts, f"{tmp_path}/counts")
+    plain = shuffled()
+    assert plain - before
+    kept = keep(counts)
+    end = time.time() + 20
+    while shuffled() - plain and time.time() < end:  # deleted in the background
+        time.sleep(0.2)
+    assert not shuffled() - plain
+    assert sorted(kept.collect()) == sorted(counts.collect())
+    discard(kept)
