@@ -133,6 +133,23 @@ def test_similar_lines_of_stored_documents_meet(spark, sf001):
     assert len(later) > 50 and len(dropped & later) >= 0.9 * len(later) and len(dropped - later) <= 0.02 * len(later)
 
 
+def test_no_similar_line_is_missed(spark):
+    # Made-up lines and copies with as many edits as are allowed, spread evenly.
+    rng = random.Random(12)
+    rows = []
+    for i in range(300):
+        words = sentence(rng, rng.choice([5, 9, 10, 20, 34, 60])).split()
+        edited, n = list(words), len(words) // 5
+        for k in range(n):
+            edited[k * len(words) // n + 2] = f"new{i}x{k}"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(edited))]
+    # Words added in front shift all parts of a long line.
+    long = sentence(rng, 3000)
+    rows += [(600, long), (601, f"{sentence(rng, 700)} {long}"), (602, f"{sentence(rng, 800)} {long}")]
+    got = {r.doc_id: r.dropped_lines for r in line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i, n in got.items() if n != (i % 2 if i < 602 else 1)] == []
+
+
 def test_lines_of_any_script_and_length(spark):
     # Made-up lines: no spaces, tabs for spaces, very long, and columns named like the job's own.
     rng = random.Random(6)
