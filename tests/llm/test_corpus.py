@@ -236,3 +236,23 @@ def test_shards_are_even_and_gapless(spark, docs, texts):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert hilbert.shard(docs.limit(0), ["lang", "doc_id"], 7, "doc_id").count() == 0
+
+
+def test_chance_matches_of_lines_are_left_out_early(spark):
+    # Made-up lines: one pair of long words in lines of very different lengths.
+    rng = random.Random(14)
+    rare = "extraordinarily-uncommon incomprehensibilities"
+    texts = [f"{rare} {' '.join(sentence(rng, 400).split()[:n])}" for n in (6, 20, 60, 61)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = line_dedup._unconnected(rows, spark.createDataFrame([], "id long, component long"), line_dedup.SIMILARITY)
+    assert {r.id for r in found.collect()} == {2, 3}
+    together = spark.createDataFrame([(2, 2), (3, 2)], "id long, component long")
+    assert line_dedup._unconnected(rows.where("id > 1"), together, line_dedup.SIMILARITY).isEmpty()
+
+
+def test_texts_are_scored_without_a_second_copy(spark):
+    model = quality_model.fit(np.zeros((0, len(quality_model.MEASURES))), np.zeros(0))
+    docs = spark.createDataFrame([(1, "some words of a short text", "x")], "doc_id long, text string, score string")
+    scored = quality_model.score_documents(docs, model)
+    assert scored.columns == ["doc_id", "text", "score"] and scored.first().text == "some words of a short text"
+    assert "_text" not in scored._jdf.queryExecution().optimizedPlan().toString()
