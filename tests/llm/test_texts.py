@@ -97,3 +97,17 @@ def test_conversations_are_read_back(spark):
         assert [x for p in parts for x in chat.read_turns(p.formatted)] == [(r, t) for _, _, r, t in want]
         learned = [chat.unescape(p.formatted.encode()[a:b].decode()) for p in parts for a, b in zip(p.loss_starts, p.loss_ends, strict=True)]
         assert learned == [t for _, _, r, t in want if r == "assistant"]
+
+
+def test_words_are_tokenised_once_wherever_they_stand(folder):
+    with open(f"{folder}/word_bpe_49k.json", "rb") as f:
+        content = f.read()
+    pieces, table = packing._table(content)
+    assert list(pieces.cut(["Word, word. word\nWORD."])) == [["word", ",", "word", ".", "word", "word", "."]]
+    # Made-up texts of marks, capitals and letters in any order.
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(list("aAbZ'.,-_\"s t1\n#" + more), 40)) for more in ("", "éİ") for _ in range(2000)]
+    ids, at = table.texts(pieces.cut(texts))
+    tokenizer = Tokenizer.from_buffer(content)
+    for k, text in enumerate(texts):
+        assert ids[at[k]:at[k + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
