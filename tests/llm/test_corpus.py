@@ -81,6 +81,20 @@ def test_near_copies_are_one_class(docs, texts):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_similar_texts_need_no_common_bucket(spark):
+    # Made-up texts and variants with one run of changed words; a single bucket for each text misses many.
+    rng = random.Random(21)
+    rows = []
+    for i in range(40):
+        words = sentence(rng, 120).split()
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:60], *(f"new{i}x{k}" for k in range(5)), *words[65:]]))]
+    rows.append((99, "two words"))
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), bands=1).collect()}
+    assert got == {i: i - i % 2 if i < 99 else i for i, _ in rows}
+    alone = near_dedup.near_duplicates(spark.createDataFrame(rows[-1:], "doc_id long, text string")).collect()
+    assert [(r.class_id, r.kept) for r in alone] == [(99, True)]
+
+
 def test_repeated_lines_stay_once(spark, docs, texts):
     got = line_dedup.deduplicate_lines(docs).collect()
     assert len(got) == len(texts) and got[0].kept == "clash"
